@@ -13,6 +13,7 @@ from kestrel.functions.scores import COMPOSITE, SCORE_NAMES, SCORES_AND_COMPOSIT
 from kestrel.operators.dedupe import current_applications
 from kestrel.operators.features import behavioral_features
 from kestrel.operators.ordered import percentile_columns, running_sums
+from kestrel.session import materialize
 from kestrel.sources.tables import applications, read_table
 
 TOP_FLAGGED = 300
@@ -21,8 +22,8 @@ HISTOGRAM_BINS = 60
 
 def scored(spark: SparkSession, folder: str) -> DataFrame:
     """Feature rows of current applications with device_id and applied_at kept."""
-    return behavioral_features(current_applications(applications(spark, folder)),
-                               keep=["device_id", "applied_at"])
+    return materialize(behavioral_features(current_applications(applications(spark, folder)),
+                                           keep=["device_id", "applied_at"]))
 
 
 def with_percentile_flag(feats: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from kestrel.operators.drift import (
 )
 from kestrel.operators.features import behavioral_features
 from kestrel.operators.ordered import ks_by, kolmogorov_pvalue
+from kestrel.session import materialize
 from kestrel.sources.tables import applications, read_optional, read_table
 
 LIVE_FROM = dt.datetime(2026, 4, 1)
@@ -45,7 +46,7 @@ def drift_rows(values: DataFrame) -> DataFrame:
 
 def drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Live (applied from 2026-04-01) against reference applications per score."""
-    feats = behavioral_features(current_applications(applications(spark, folder)), keep=["applied_at"])
+    feats = materialize(behavioral_features(current_applications(applications(spark, folder)), keep=["applied_at"]))
     side = F.when(F.col("applied_at") < F.lit(LIVE_FROM), "ref").otherwise("live")
     values = long_scores(feats.withColumn("side", side), extra=["side"])
     return drift_rows(values)
@@ -168,7 +169,7 @@ def induced_drift_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_dataset_feature_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Per dataset and score: rows, prevalence and smoothed PSI against the base dataset."""
-    feats = behavioral_features(current_applications(applications(spark, folder)), by=["dataset"])
+    feats = materialize(behavioral_features(current_applications(applications(spark, folder)), by=["dataset"]))
     values = long_scores(feats, SCORE_NAMES, extra=["dataset"])
     base = values.where(F.col("dataset") == "base")
     edges = reference_edges(base, ["feature"], "value", distinct=False, open_ends=True)
@@ -180,3 +181,29 @@ def cross_dataset_feature_shift(spark: SparkSession, folder: str) -> DataFrame:
                      F.count("_source_label")).alias("prevalence"))
     return psi.join(F.broadcast(stats), "dataset", "inner").select(
         "dataset", "feature", F.col("rows").cast("long"), "prevalence", "psi")
+
+
+def event_scores_of_applications(current: DataFrame) -> DataFrame:
+    """The stream's six bounded scores computed on application rows read as events."""
+    from kestrel.functions.scores import EVENT_RANGES, bounded_score, raw_terms
+
+    terms = raw_terms()
+    return current.select("row_id", "applied_at", *[
+        bounded_score(terms[n], *EVENT_RANGES[n]).alias(n) for n in SCORE_NAMES])
+
+
+def continuous_score_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day of stream events and per bounded score: PSI against stored reference edges."""
+    from kestrel.operators.drift import psi_per_group, psi_status
+    from kestrel.streaming.events import onboarding_stream_scoring
+
+    cur = current_applications(applications(spark, folder))
+    ref = long_scores(event_scores_of_applications(cur.where(F.col("applied_at") < F.lit(LIVE_FROM))), SCORE_NAMES)
+    edges = reference_edges(ref, ["feature"], "value").checkpoint(eager=True)
+    stream = onboarding_stream_scoring(spark, folder).withColumn("day", F.to_date("produced_at"))
+    live = long_scores(stream, SCORE_NAMES, extra=["day"])
+    psi = psi_per_group(live, ref, edges, ["feature"], ["day"], "value")
+    rows = live.where(F.col("value").isNotNull()).groupBy("day", "feature").agg(
+        F.count(F.lit(1)).alias("live_rows"))
+    return psi.join(rows, ["day", "feature"], "inner").select(
+        "day", "feature", F.col("live_rows").cast("long"), "psi", psi_status(F.col("psi")).alias("status"))

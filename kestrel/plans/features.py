@@ -13,6 +13,7 @@ from kestrel.functions.scores import COMPOSITE, SCORE_NAMES, SCORES_AND_COMPOSIT
 from kestrel.operators.dedupe import current_applications, dedupe_by_content, latest_lines
 from kestrel.operators.features import behavioral_features, fitted_ranges, impute_sentinels
 from kestrel.operators.ordered import auc_by
+from kestrel.session import materialize
 from kestrel.sources.tables import APPLICATION_COLUMNS, applications
 
 
@@ -57,7 +58,7 @@ def fitted_feature_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_auc_report(spark: SparkSession, folder: str) -> DataFrame:
     """Exact ROC AUC of each score and the composite against the source fraud label."""
-    feats = behavioral_features(current(spark, folder))
+    feats = materialize(behavioral_features(current(spark, folder)))
     long = feats.select(
         "_source_label",
         F.explode(F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).alias("score"))

@@ -17,6 +17,7 @@ from kestrel.operators.forest import (
     ForestSpec, collect_models, fit_forests, flag_column, long_scores, score_columns,
 )
 from kestrel.operators.ordered import auc_by, percentile_columns, running_sums
+from kestrel.session import materialize
 from kestrel.sources.tables import applications, read_optional
 
 MODEL_INPUTS = SCORES_AND_COMPOSITE
@@ -25,7 +26,7 @@ SEED = 42
 
 
 def feature_rows(spark: SparkSession, folder: str, keep=("applied_at",)) -> DataFrame:
-    return behavioral_features(current_applications(applications(spark, folder)), keep=list(keep))
+    return materialize(behavioral_features(current_applications(applications(spark, folder)), keep=list(keep)))
 
 
 def base_spec(model_id: str = BASE_MODEL, **kw) -> ForestSpec:
@@ -198,11 +199,11 @@ def drift_triggered_retrain(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_dataset_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Forest fitted on all current applications, evaluated per dataset variant."""
-    cur = current_applications(applications(spark, folder))
+    cur = materialize(current_applications(applications(spark, folder)))
     global_feats = behavioral_features(cur)
     nodes = fit_model(global_feats, base_spec())
     per_ds = behavioral_features(cur, by=["dataset"])
-    scored = score_with(per_ds, nodes, keep=("row_id", "dataset", "_source_label"))
+    scored = materialize(score_with(per_ds, nodes, keep=("row_id", "dataset", "_source_label")))
     p95 = percentile_columns(scored, ["dataset"], "anomaly_score", {"p95": 0.95})
     j = scored.join(F.broadcast(p95), "dataset", "inner")
     y = F.col("_source_label") == 1
@@ -224,3 +225,14 @@ def cross_dataset_model_evaluation(spark: SparkSession, folder: str) -> DataFram
 
 
 __all__ = ["COMPOSITE", "SCORE_NAMES"]
+
+
+def onboarding_stream_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Forest scores of the valid onboarding stream records (redeliveries once)."""
+    from kestrel.streaming.events import onboarding_stream_scoring
+
+    feats = feature_rows(spark, folder)
+    nodes = fit_model(feats, base_spec())
+    stream = onboarding_stream_scoring(spark, folder)
+    scored = score_with(stream, nodes, keep=("offset_id", "row_id", "produced_at"))
+    return scored.select("offset_id", "row_id", "produced_at", "anomaly_score", "flagged_anomaly")

@@ -63,3 +63,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/kestrel-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used at table boundaries a job reads several times (the feature table, a
+    scored table), so later passes read stored rows instead of recomputing the
+    shuffle that built them. Reliable storage, so a lost executor does not
+    force a recomputation either.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
