@@ -65,14 +65,14 @@ def global_attribution_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return agg.withColumn("rank", F.rank().over(Window.orderBy(F.desc("mean_abs_shap"))).cast("int"))
 
 
-def counterfactuals(flagged: DataFrame, medians: DataFrame, forest, steps: int = CF_STEPS) -> DataFrame:
+def counterfactuals(flagged: DataFrame, medians: DataFrame, forest, names=None, steps: int = CF_STEPS) -> DataFrame:
     """Smallest step t in {1/steps, ..., 1} toward the normal median that un-flags each record.
 
     Directions: the full vector and each input alone. All (record, direction,
     step) points are scored in one pass; null when no step un-flags.
     """
     spark = flagged.sparkSession
-    names = list(MODEL_INPUTS)
+    names = list(names or MODEL_INPUTS)
     directions = spark.createDataFrame([("full",)] + [(n,) for n in names], "direction string")
     grid = flagged.select("row_id", "fraud_bool", "anomaly_score", *names).crossJoin(F.broadcast(medians)) \
         .crossJoin(F.broadcast(directions)) \
