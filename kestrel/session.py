@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
+# Applications whose Python workers already received the package.
+_SHIPPED_TO: set[str] = set()
+
 
 def build_session(app_name: str = "kestrel", master: str | None = None,
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -32,9 +37,40 @@ def build_session(app_name: str = "kestrel", master: str | None = None,
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make ``kestrel`` importable in the Python workers of this application.
+
+    Forest fitting and scoring, exact ordered statistics and the explanations
+    run Python inside tasks, and those tasks import kestrel. Where the package
+    is not installed on the executors, it is zipped once per application into
+    Spark's own per-application file folder and added with ``addPyFile``, the
+    way ``--py-files`` ships code; the executors fetch it from the driver.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED_TO:
+        return
+    from pyspark import SparkFiles
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    folder = os.path.join(SparkFiles.getRootDirectory(), f"kestrel-code-{sc.applicationId}")
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, "kestrel.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, dirnames, filenames in os.walk(package_dir):
+            dirnames[:] = [d for d in dirnames if d != "__pycache__"]
+            for name in filenames:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED_TO.add(sc.applicationId)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder of this session.
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.session import ship_package
+
 # Declared schema of a raw application line (the raw table's 30 columns).
 APPLICATION_SCHEMA = T.StructType([
     T.StructField("row_id", T.LongType()),
@@ -71,6 +73,7 @@ def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(table_path(folder, name))
 
 
