@@ -159,7 +159,14 @@ def fit_nodes(df: DataFrame, specs: Sequence[ForestSpec], key: str = "row_id") -
         out["parent_id"] = out["parent_id"].astype("Int64")
         return out
 
-    return candidates.groupBy("model_id", "tree_id").applyInPandas(fit, NODE_SCHEMA)
+    # One group per tree holds a few hundred rows, so the shuffle is small and
+    # adaptive execution would fold it into one or two tasks, fitting every
+    # tree in one Python worker. A repartition with an explicit count is kept
+    # as it is, and groupBy reuses its hash partitioning without a new shuffle.
+    parallel = max(spark.sparkContext.defaultParallelism,
+                   int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spread = candidates.repartition(max(1, min(n_trees, parallel)), "model_id", "tree_id")
+    return spread.groupBy("model_id", "tree_id").applyInPandas(fit, NODE_SCHEMA)
 
 
 def hash_text(text: str) -> int:
@@ -286,15 +293,34 @@ def long_scores(scored: DataFrame, model_ids: Sequence[str], keep: Sequence[str]
         *keep, F.element_at(ids, F.col("_i") + 1).alias("model_id"), "s")
 
 
-def fit_forests(df: DataFrame, specs: Sequence[ForestSpec], key: str = "row_id") -> DataFrame:
-    """Fit forests and attach each model's offset; returns the node tables with ``offset``."""
-    nodes = fit_nodes(df, specs, key).checkpoint(eager=True)
-    models = collect_models(nodes)
+def fit_scored(df: DataFrame, specs: Sequence[ForestSpec], key: str = "row_id",
+               keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Fit forests on ``df`` and score its rows once.
+
+    Returns the node tables with each model's ``offset`` and the long scores
+    (key, keep..., model_id, s, anomaly_score). The scores are stored once and
+    serve both the offsets (the (1 - contamination) quantile of s over the
+    training rows) and the caller's evaluation of the same rows, so the Python
+    traversal runs over the rows a single time.
+    """
+    from kestrel.session import materialize
+
+    keep = [c for c in keep if c != key]
     feature_cols = sorted({f for s in specs for f in s.features})
-    scored = score_columns(df.select(key, *feature_cols), models, feature_cols)
-    long = long_scores(scored, list(models), [key])
+    nodes = fit_nodes(df.select(key, *feature_cols), specs, key).checkpoint(eager=True)
+    models = collect_models(nodes)
+    scored = score_columns(df.select(key, *keep, *feature_cols), models, feature_cols)
+    long = materialize(long_scores(scored, list(models), [key, *keep]))
     offs = offsets_for(long, {s.model_id: s.contamination for s in specs})
-    return nodes.join(F.broadcast(offs), "model_id", "left")
+    offs = materialize(offs)
+    with_offset = long.join(F.broadcast(offs), "model_id", "inner").withColumn(
+        "anomaly_score", F.col("s") - F.col("offset")).drop("offset")
+    return nodes.join(F.broadcast(offs), "model_id", "left"), with_offset
+
+
+def fit_forests(df: DataFrame, specs: Sequence[ForestSpec], key: str = "row_id") -> DataFrame:
+    """Fit forests and attach each model's offset; returns the node tables with ``offset``."""
+    return fit_scored(df, specs, key)[0]
 
 
 def flag_column(anomaly: Column) -> Column:

@@ -14,7 +14,7 @@ from kestrel.operators.dedupe import current_applications
 from kestrel.operators.drift import binned_counts, reference_edges, smoothed_psi
 from kestrel.operators.features import behavioral_features
 from kestrel.operators.forest import (
-    ForestSpec, collect_models, fit_forests, flag_column, long_scores, score_columns,
+    ForestSpec, collect_models, fit_forests, fit_scored, flag_column, long_scores, score_columns,
 )
 from kestrel.operators.ordered import auc_by, percentile_columns, running_sums
 from kestrel.session import materialize
@@ -56,11 +56,19 @@ def isolation_forest_fit(spark: SparkSession, folder: str) -> DataFrame:
     return nodes.select("model_id", "tree_id", "node_id", "parent_id", "feature", "threshold", "size", "offset")
 
 
+def fit_and_score(feats: DataFrame, specs: list[ForestSpec]) -> tuple[DataFrame, DataFrame]:
+    """Fit forests on ``feats`` and score the same rows once: node tables with
+    offsets, and per row and model anomaly_score and flagged_anomaly."""
+    nodes, long = fit_scored(feats.select("row_id", "fraud_bool", *MODEL_INPUTS), specs, keep=["fraud_bool"])
+    scored = long.select("row_id", "fraud_bool", "model_id", "anomaly_score").withColumn(
+        "flagged_anomaly", flag_column(F.col("anomaly_score")))
+    return nodes, scored
+
+
 def isolation_forest_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Score every current application with the fitted forest."""
-    feats = feature_rows(spark, folder)
-    nodes = fit_model(feats, base_spec())
-    return score_with(feats, nodes).select("row_id", "anomaly_score", "flagged_anomaly", "fraud_bool")
+    _, scored = fit_and_score(feature_rows(spark, folder), [base_spec()])
+    return scored.select("row_id", "anomaly_score", "flagged_anomaly", "fraud_bool")
 
 
 def classification_metrics(scored: DataFrame, flag: str, label: str, score: str, keys=()) -> DataFrame:
@@ -113,8 +121,7 @@ def search_specs(trials: int, seed: int = SEED) -> list[ForestSpec]:
 
 def evaluate_specs(feats: DataFrame, specs: list[ForestSpec]) -> DataFrame:
     """Fit all specs in one job, score every row with each, AUC and flag metrics per model."""
-    nodes = fit_forests(feats.select("row_id", *MODEL_INPUTS), specs)
-    scored = score_with(feats, nodes)
+    _, scored = fit_and_score(feats, specs)
     metrics = classification_metrics(scored, "flagged_anomaly", "fraud_bool", "anomaly_score", ["model_id"])
     params = feats.sparkSession.createDataFrame(
         [(s.model_id, s.n_trees, s.subsample, s.contamination, s.feature_share, ",".join(s.features)) for s in specs],
@@ -159,7 +166,8 @@ def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_models(holdout: DataFrame, nodes: DataFrame, champion: str, candidate: str) -> DataFrame:
     """AUC and precision / recall at the top five percent per model, plus canary eligibility."""
-    scored = score_with(holdout, nodes).where(F.col("fraud_bool").isNotNull())
+    # Stored once: the percentile, the confusion matrix and the AUC all read it.
+    scored = materialize(score_with(holdout, nodes).where(F.col("fraud_bool").isNotNull()))
     p95 = percentile_columns(scored, ["model_id"], "anomaly_score", {"p95": 0.95})
     flagged = scored.join(F.broadcast(p95), "model_id", "inner").withColumn(
         "_top", (F.col("anomaly_score") >= F.col("p95")).cast("int"))
