@@ -88,3 +88,67 @@ def attribution_frame(forest: CompiledForest, pdf: pd.DataFrame, keep: list[str]
         out[f"top_driver_{r + 1}"] = [names[i] for i in idx]
         out[f"top_driver_{r + 1}_shap"] = phi[np.arange(len(pdf)), idx]
     return out
+
+
+def first_flip(flips: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Step value of the first True along the last axis; NaN where there is none."""
+    hit = flips.any(axis=-1)
+    return np.where(hit, steps[np.argmax(flips, axis=-1)], np.nan)
+
+
+def counterfactual_shifts(forest: CompiledForest, x: np.ndarray, medians: np.ndarray, n_steps: int,
+                          chunk: int = 256) -> tuple[np.ndarray, np.ndarray]:
+    """Smallest t in {1/n_steps, ..., 1} at which x + t (medians - x) is no longer flagged.
+
+    ``x`` columns follow ``forest.features``. Returns (full (n,), single (n, p)):
+    the move of all inputs together and of each input alone, NaN when no step
+    un-flags. A record is flagged while s - offset > 0. Records are taken
+    ``chunk`` at a time, so the step grid of a batch stays a few megabytes.
+    """
+    n, p = x.shape
+    steps = np.arange(1, n_steps + 1) / n_steps
+    full = np.full(n, np.nan)
+    single = np.full((n, p), np.nan)
+    for start in range(0, n, chunk):
+        xb = x[start:start + chunk]
+        b = xb.shape[0]
+        delta = medians[None, :] - xb
+        together = xb[:, None, :] + steps[None, :, None] * delta[:, None, :]
+        alone = np.repeat(np.repeat(xb[:, None, None, :], p, axis=1), n_steps, axis=2)
+        for j in range(p):
+            alone[:, j, :, j] = xb[:, j, None] + steps[None, :] * delta[:, j, None]
+        points = np.concatenate([together.reshape(-1, p), alone.reshape(-1, p)])
+        cleared = forest.score(points) - forest.offset <= 0
+        full[start:start + b] = first_flip(cleared[:b * n_steps].reshape(b, n_steps), steps)
+        single[start:start + b] = first_flip(cleared[b * n_steps:].reshape(b, p, n_steps), steps)
+    return full, single
+
+
+def counterfactual_frame(forest: CompiledForest, pdf: pd.DataFrame, medians: dict[str, float],
+                         names: list[str], keep: list[str], n_steps: int) -> pd.DataFrame:
+    """Per record: kept columns, the full-vector flip fraction, one flip fraction per
+    input in ``names`` and the three easiest inputs (smallest shift, ties in ``names`` order)."""
+    order = forest.features
+    x = pdf[order].to_numpy(dtype="float64")
+    med = np.array([medians[f] for f in order], dtype="float64")
+    full, single = counterfactual_shifts(forest, x, med, n_steps)
+    by_name = {f: single[:, i] for i, f in enumerate(order)}
+    out = pdf[keep].copy()
+    out["full_vector_flip_fraction"] = full
+    shifts = np.column_stack([by_name.get(nm, np.full(len(pdf), np.nan)) for nm in names]) \
+        if names else np.zeros((len(pdf), 0))
+    for i, nm in enumerate(names):
+        out[f"flip_fraction_{nm}"] = shifts[:, i]
+    # NaN sorts last; a stable sort keeps the names order among equal shifts.
+    ranked = np.argsort(np.where(np.isnan(shifts), np.inf, shifts), axis=1, kind="stable")
+    rows = np.arange(len(pdf))
+    for r in range(3):
+        if r < len(names):
+            idx = ranked[:, r]
+            value = shifts[rows, idx]
+            out[f"easiest_feature_{r + 1}"] = [names[i] if not np.isnan(v) else None for i, v in zip(idx, value)]
+            out[f"easiest_feature_{r + 1}_shift"] = value
+        else:
+            out[f"easiest_feature_{r + 1}"] = None
+            out[f"easiest_feature_{r + 1}_shift"] = np.nan
+    return out

@@ -305,11 +305,12 @@ def fit_scored(df: DataFrame, specs: Sequence[ForestSpec], key: str = "row_id",
     """
     from kestrel.session import materialize
 
-    keep = [c for c in keep if c != key]
+    keep = [c for c in dict.fromkeys(keep) if c != key]
     feature_cols = sorted({f for s in specs for f in s.features})
     nodes = fit_nodes(df.select(key, *feature_cols), specs, key).checkpoint(eager=True)
     models = collect_models(nodes)
-    scored = score_columns(df.select(key, *keep, *feature_cols), models, feature_cols)
+    carried = [c for c in keep if c not in feature_cols]
+    scored = score_columns(df.select(key, *carried, *feature_cols), models, feature_cols)
     long = materialize(long_scores(scored, list(models), [key, *keep]))
     offs = offsets_for(long, {s.model_id: s.contamination for s in specs})
     offs = materialize(offs)

@@ -7,22 +7,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.operators.explain import attribution_frame
-from kestrel.operators.forest import collect_models, score_columns
+from kestrel.operators.explain import attribution_frame, counterfactual_frame
+from kestrel.operators.forest import collect_models, fit_scored, flag_column
 from kestrel.operators.ordered import percentiles
 from kestrel.session import materialize
-from kestrel.plans.models import BASE_MODEL, MODEL_INPUTS, base_spec, feature_rows, fit_model, score_with
+from kestrel.plans.models import BASE_MODEL, MODEL_INPUTS, base_spec, feature_rows
 
 CF_STEPS = 50
 
 
 def _flagged(spark: SparkSession, folder: str):
+    """Feature rows with the forest's anomaly_score and flag, stored once, and the compiled forest."""
     feats = feature_rows(spark, folder)
-    nodes = fit_model(feats, base_spec())
+    nodes, long = fit_scored(feats, [base_spec()], keep=["fraud_bool", *MODEL_INPUTS])
     models = collect_models(nodes)
-    scored = score_with(feats, nodes, keep=("row_id", "fraud_bool")).select("row_id", "anomaly_score",
-                                                                             "flagged_anomaly")
-    joined = materialize(feats.join(scored, "row_id", "inner"))
+    joined = long.withColumn("flagged_anomaly", flag_column(F.col("anomaly_score")))
     return joined, models[BASE_MODEL]
 
 
@@ -65,46 +64,78 @@ def global_attribution_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return agg.withColumn("rank", F.rank().over(Window.orderBy(F.desc("mean_abs_shap"))).cast("int"))
 
 
-def counterfactuals(flagged: DataFrame, medians: DataFrame, forest, names=None, steps: int = CF_STEPS) -> DataFrame:
+def counterfactuals(flagged: DataFrame, medians: dict[str, float], forest, names=None,
+                    steps: int = CF_STEPS) -> DataFrame:
     """Smallest step t in {1/steps, ..., 1} toward the normal median that un-flags each record.
 
-    Directions: the full vector and each input alone. All (record, direction,
-    step) points are scored in one pass; null when no step un-flags.
+    Directions: the full vector and each input alone; null when no step
+    un-flags. Every record's step grid is built and scored inside its Arrow
+    batch, so the job is one pass over the flagged rows without a shuffle.
+    ``medians`` holds one value per input, read once from a one-row aggregate.
     """
     spark = flagged.sparkSession
     names = list(names or MODEL_INPUTS)
-    directions = spark.createDataFrame([("full",)] + [(n,) for n in names], "direction string")
-    grid = flagged.select("row_id", "fraud_bool", "anomaly_score", *names).crossJoin(F.broadcast(medians)) \
-        .crossJoin(F.broadcast(directions)) \
-        .withColumn("t", F.explode(F.transform(F.sequence(F.lit(1), F.lit(steps)), lambda i: i / float(steps))))
-    moved = grid.select("row_id", "direction", "t", *[
-        F.when((F.col("direction") == "full") | (F.col("direction") == n),
-               F.col(n) + F.col("t") * (F.col(f"_med_{n}") - F.col(n))).otherwise(F.col(n)).alias(n)
-        for n in names])
-    scored = score_columns(moved, {"m": forest}, names, "_s").withColumn(
-        "_anomaly", F.element_at("_s", 1) - F.lit(forest.offset))
-    flips = scored.where(F.col("_anomaly") <= 0).groupBy("row_id", "direction").agg(F.min("t").alias("t"))
-    wide = flips.groupBy("row_id").agg(*[F.max(F.when(F.col("direction") == d, F.col("t"))).alias(f"_t_{d}")
-                                         for d in ["full", *names]])
-    base = flagged.select("row_id", "fraud_bool", "anomaly_score").join(wide, "row_id", "left")
-    singles = F.array(*[F.struct(F.col(f"_t_{n}").alias("shift"), F.lit(i).alias("ord"), F.lit(n).alias("feature"))
-                        for i, n in enumerate(names)])
-    easiest = F.slice(F.array_sort(F.filter(singles, lambda s: s["shift"].isNotNull())), 1, 3)
-    out = base.withColumn("_easy", easiest)
-    return out.select(
-        "row_id", "fraud_bool", "anomaly_score", F.col("_t_full").alias("full_vector_flip_fraction"),
-        *[c for r in range(1, 4) for c in (
-            F.try_element_at("_easy", F.lit(r))["feature"].alias(f"easiest_feature_{r}"),
-            F.try_element_at("_easy", F.lit(r))["shift"].alias(f"easiest_feature_{r}_shift"))])
+    keep = ["row_id", "fraud_bool", "anomaly_score"]
+    bc = spark.sparkContext.broadcast(forest)
+    fields = [T.StructField("row_id", T.LongType()), T.StructField("fraud_bool", T.IntegerType()),
+              T.StructField("anomaly_score", T.DoubleType()),
+              T.StructField("full_vector_flip_fraction", T.DoubleType())]
+    fields += [T.StructField(f"flip_fraction_{n}", T.DoubleType()) for n in names]
+    for r in range(1, 4):
+        fields += [T.StructField(f"easiest_feature_{r}", T.StringType()),
+                   T.StructField(f"easiest_feature_{r}_shift", T.DoubleType())]
+    schema = T.StructType(fields)
+    med = {k: float(v) for k, v in medians.items()}
+
+    def scan(batches):
+        fr = bc.value
+        for pdf in batches:
+            if len(pdf):
+                yield counterfactual_frame(fr, pdf, med, names, keep, steps)
+
+    inputs = list(dict.fromkeys([*names, *forest.features]))
+    return flagged.select(
+        F.col("row_id").cast("long"), F.col("fraud_bool").cast("int"), F.col("anomaly_score").cast("double"),
+        *[F.col(n).cast("double") for n in inputs]).mapInPandas(scan, schema)
+
+
+def normal_medians(joined: DataFrame, names=None) -> dict[str, float]:
+    """Exact median of each input over the rows the forest does not flag: one small row."""
+    names = list(names or MODEL_INPUTS)
+    normal = joined.where(F.col("flagged_anomaly") == 0)
+    long = normal.select(F.explode(F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).alias("v"))
+                                             for n in names])).alias("kv")).select("kv.*")
+    med = percentiles(long, ["feature"], "v", [0.5]).collect()
+    return {r["feature"]: r["pct_value"] for r in med}
 
 
 def counterfactual_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Per flagged application the smallest move toward the normal median that un-flags it."""
     joined, forest = _flagged(spark, folder)
-    normal = joined.where(F.col("flagged_anomaly") == 0)
-    long = normal.select(F.explode(F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).alias("v"))
-                                             for n in MODEL_INPUTS])).alias("kv")).select("kv.*")
-    med = percentiles(long, ["feature"], "v", [0.5])
-    medians = med.agg(*[F.max(F.when(F.col("feature") == n, F.col("pct_value"))).alias(f"_med_{n}")
-                        for n in MODEL_INPUTS])
-    return counterfactuals(joined.where(F.col("flagged_anomaly") == 1), medians, forest)
+    return counterfactuals(joined.where(F.col("flagged_anomaly") == 1), normal_medians(joined), forest)
+
+
+def counterfactual_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how cheaply flagged applications can be un-flagged.
+
+    One row per scope: ``full_vector`` (all inputs moved together),
+    ``easiest_single`` (the cheapest single input per record) and each input
+    alone. Columns: records (flagged), achievable (records with a flip),
+    achievable_share, mean_shift and the exact median_shift over achievable
+    records. A high share with a median shift near 1 means flags are not
+    explained by any one input.
+    """
+    scan = materialize(counterfactual_scan(spark, folder))
+    scopes = [("full_vector", "full_vector_flip_fraction"), ("easiest_single", "easiest_feature_1_shift")]
+    scopes += [(n, f"flip_fraction_{n}") for n in MODEL_INPUTS]
+    long = scan.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("scope"), F.lit(i).alias("ord"), F.col(col).alias("shift"))
+        for i, (name, col) in enumerate(scopes)])).alias("kv")).select("kv.*")
+    counts = long.groupBy("scope", "ord").agg(
+        F.count(F.lit(1)).alias("records"), F.count("shift").alias("achievable"),
+        F.avg("shift").alias("mean_shift"))
+    medians = percentiles(long, ["scope"], "shift", [0.5]).select("scope", F.col("pct_value").alias("median_shift"))
+    return counts.join(medians, "scope", "left").select(
+        "scope", F.col("records").cast("long"), F.col("achievable").cast("long"),
+        F.coalesce(F.try_divide(F.col("achievable").cast("double"), F.col("records")), F.lit(0.0))
+        .alias("achievable_share"), "mean_shift", "median_shift", "ord").orderBy("ord").drop("ord")

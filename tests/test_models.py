@@ -86,8 +86,57 @@ def test_rule_model_counterfactual_flips_at_first_grid_step(spark):
     forest.offset = (s_normal + s_anom) / 2
     flagged = spark.createDataFrame([(1, 0, 0.1, 0.9, 0.5, 0.5)],
                                     "row_id long, fraud_bool int, anomaly_score double, a double, b double, c double")
-    medians = spark.createDataFrame([(0.3, 0.5, 0.5)], "_med_a double, _med_b double, _med_c double")
+    medians = {"a": 0.3, "b": 0.5, "c": 0.5}
     row = ex.counterfactuals(flagged, medians, forest, names=["a", "b", "c"]).first()
     assert row.full_vector_flip_fraction == pytest.approx(0.34)
     assert row.easiest_feature_1 == "a" and row.easiest_feature_1_shift == pytest.approx(0.34)
+    assert row.flip_fraction_a == pytest.approx(0.34)
+    assert row.flip_fraction_b is None and row.flip_fraction_c is None
     assert row.easiest_feature_2 is None
+
+
+def test_counterfactual_scan_equals_step_by_step_search(spark, planted, nodes):
+    from kestrel.operators.explain import counterfactual_shifts
+
+    forest = collect_models(spark.createDataFrame(nodes))["m"]
+    rng = np.random.default_rng(3)
+    # Records far from the centre (most flagged), one at the centre and one with a NaN input.
+    x = np.vstack([rng.uniform(0.0, 1.0, size=(40, 3)), [[0.5, 0.5, 0.5]], [[np.nan, 0.9, 0.1]]])
+    med = np.array([0.5, 0.5, 0.5])
+    full, single = counterfactual_shifts(forest, x, med, 50, chunk=7)
+    for i, rec in enumerate(x):
+        def first(move):
+            for k in range(1, 51):
+                t = k / 50
+                if forest.score(move(t)[None, :])[0] - forest.offset <= 0:
+                    return t
+            return np.nan
+        expect_full = first(lambda t: rec + t * (med - rec))
+        assert np.array_equal([full[i]], [expect_full], equal_nan=True)
+        for j in range(3):
+            def alone(t, j=j):
+                moved = rec.copy()
+                moved[j] = rec[j] + t * (med[j] - rec[j])
+                return moved
+            assert np.array_equal([single[i, j]], [first(alone)], equal_nan=True)
+
+
+def test_counterfactual_summary_matches_pandas_over_the_scan(spark, sf0001):
+    from kestrel.plans import explain as ex
+    from kestrel.plans.models import MODEL_INPUTS
+
+    scan = ex.counterfactual_scan(spark, sf0001).toPandas()
+    summary = ex.counterfactual_summary(spark, sf0001).toPandas().set_index("scope")
+    cols = {"full_vector": "full_vector_flip_fraction", "easiest_single": "easiest_feature_1_shift"}
+    cols.update({n: f"flip_fraction_{n}" for n in MODEL_INPUTS})
+    assert list(summary.index) == list(cols)
+    for scope, col in cols.items():
+        shifts = scan[col].dropna()
+        row = summary.loc[scope]
+        assert row["records"] == len(scan)
+        assert row["achievable"] == len(shifts)
+        if len(shifts):
+            assert row["mean_shift"] == pytest.approx(shifts.mean())
+            assert row["median_shift"] == pytest.approx(shifts.median())
+        else:
+            assert np.isnan(row["median_shift"]) or row["median_shift"] is None
