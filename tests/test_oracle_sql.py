@@ -1,11 +1,11 @@
-"""Feature jobs against their reference SQL, on the regular and the odd tables."""
+"""Feature and analyst jobs against their reference SQL, on the regular and the odd tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from compare import compare, duck
-from kestrel.plans import features, features_sql
+from kestrel.plans import cases, cases_sql, features, features_sql
 
 CASES = [
     ("applications_latest_upsert", features.applications_latest_upsert, features_sql.APPLICATIONS_LATEST_UPSERT_SQL),
@@ -13,6 +13,12 @@ CASES = [
     ("behavioral_feature_build", features.behavioral_feature_build, features_sql.BEHAVIORAL_FEATURE_BUILD_SQL),
     ("fitted_feature_ranges", features.fitted_feature_ranges, features_sql.FITTED_FEATURE_RANGES_SQL),
     ("feature_auc_report", features.feature_auc_report, features_sql.FEATURE_AUC_REPORT_SQL),
+    ("kpi_summary", cases.kpi_summary, cases_sql.KPI_SUMMARY_SQL),
+    ("risk_tier_summary", cases.risk_tier_summary, cases_sql.RISK_TIER_SUMMARY_SQL),
+    ("score_mean_by_flag", cases.score_mean_by_flag, cases_sql.SCORE_MEAN_BY_FLAG_SQL),
+    ("top_flagged_applications", cases.top_flagged_applications, cases_sql.TOP_FLAGGED_APPLICATIONS_SQL),
+    ("score_histogram", cases.score_histogram, cases_sql.SCORE_HISTOGRAM_SQL),
+    ("latest_review_decision", cases.latest_review_decision, cases_sql.LATEST_REVIEW_DECISION_SQL),
 ]
 
 
