@@ -1,11 +1,13 @@
-"""Feature and analyst jobs against their reference SQL, on the regular and the odd tables."""
+"""Jobs against their reference SQL, on the regular and the odd tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from compare import compare, duck
-from kestrel.plans import cases, cases_sql, features, features_sql
+from kestrel.plans import (
+    cases, cases_sql, drift, drift_sql, features, features_sql, identity, identity_sql, service, service_sql,
+)
 
 CASES = [
     ("applications_latest_upsert", features.applications_latest_upsert, features_sql.APPLICATIONS_LATEST_UPSERT_SQL),
@@ -19,6 +21,12 @@ CASES = [
     ("top_flagged_applications", cases.top_flagged_applications, cases_sql.TOP_FLAGGED_APPLICATIONS_SQL),
     ("score_histogram", cases.score_histogram, cases_sql.SCORE_HISTOGRAM_SQL),
     ("latest_review_decision", cases.latest_review_decision, cases_sql.LATEST_REVIEW_DECISION_SQL),
+    ("daily_service_health", service.daily_service_health, service_sql.DAILY_SERVICE_HEALTH_SQL),
+    ("traffic_silence_alert", service.traffic_silence_alert, service_sql.TRAFFIC_SILENCE_ALERT_SQL),
+    ("biometric_threshold_rates", identity.biometric_threshold_rates, identity_sql.BIOMETRIC_THRESHOLD_RATES_SQL),
+    ("drift_history_feed", drift.drift_history_feed, drift_sql.DRIFT_HISTORY_FEED_SQL),
+    ("retrain_trigger", drift.retrain_trigger, drift_sql.RETRAIN_TRIGGER_SQL),
+    ("latest_drift_gauges", drift.latest_drift_gauges, drift_sql.LATEST_DRIFT_GAUGES_SQL),
 ]
 
 
