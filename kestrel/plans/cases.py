@@ -153,6 +153,29 @@ def latest_reviews(reviews: DataFrame) -> DataFrame:
                       (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("decision_changed"))
 
 
+def merge_review_decisions(stored: DataFrame, new_reviews: DataFrame) -> DataFrame:
+    """Fold a batch of new reviews into a stored decision table made by ``latest_reviews``.
+
+    The result equals ``latest_reviews`` over every review merged so far,
+    whatever the batch split: the current review is the greatest
+    (reviewed_at, review_id) of both sides, counts add up, and the decision
+    changed if either side already changed or their current decisions
+    differ (an unchanged side holds one decision only). One shuffle on row_id.
+    """
+    fresh = latest_reviews(new_reviews)
+    cols = ["row_id", "review_id", "decision", "reviewed_by", "reviewed_at", "notes", "n_reviews", "decision_changed"]
+    both = stored.select(*cols).unionByName(fresh.select(*cols))
+    agg = both.groupBy("row_id").agg(
+        F.max_by(F.struct("review_id", "decision", "reviewed_by", "reviewed_at", "notes"),
+                 F.struct("reviewed_at", "review_id")).alias("r"),
+        F.sum("n_reviews").alias("n_reviews"),
+        F.max(F.col("decision_changed").cast("int")).alias("_was"),
+        F.min("decision").alias("_lo"), F.max("decision").alias("_hi"))
+    return agg.select("row_id", "r.review_id", "r.decision", "r.reviewed_by", "r.reviewed_at", "r.notes",
+                      F.col("n_reviews").cast("long"),
+                      ((F.col("_was") == 1) | ~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("decision_changed"))
+
+
 def latest_review_decision(spark: SparkSession, folder: str) -> DataFrame:
     """Reduce analyst reviews to the current normalised decision per application."""
     return latest_reviews(read_table(spark, folder, "analyst_reviews"))

@@ -36,13 +36,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_verified(df: DataFrame, path: str, expected_rows: int | None = None,
-                   partition_by: list[str] | None = None) -> int:
-    """Write ``df`` as parquet into a fresh version folder and point ``path``'s
-    ``_CURRENT`` marker at it once the written row count is confirmed.
+                   partition_by: list[str] | None = None, fmt: str = "parquet",
+                   options: dict[str, str] | None = None, tag: str | None = None) -> int:
+    """Write ``df`` into a fresh version folder below ``path`` and make it current
+    once the written row count is confirmed.
 
     The row count comes from an Observation of the write itself, not a second
-    scan. Readers use ``read_current``; a failed write never replaces the
-    previous version.
+    scan. Making a version current appends its name to the ``_CURRENT``
+    marker folder; version names start with their UTC write time, so the
+    greatest name is the current one. Nothing is deleted or overwritten: a
+    failed or short write never replaces the previous version, and readers
+    use ``read_current``. ``tag`` (for example the id of the batch merged into
+    this version) is recorded on the same marker line, so the commit of the
+    version and of its tag is one append.
     """
     spark = df.sparkSession
     obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
@@ -51,19 +57,64 @@ def write_verified(df: DataFrame, path: str, expected_rows: int | None = None,
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    writer.options(**(options or {})).format(fmt).save(target)
     rows = int(obs.get["rows"])
     if expected_rows is not None and rows != expected_rows:
         raise RuntimeError(f"wrote {rows} rows, expected {expected_rows}; {path} keeps its previous version")
-    marker = spark.createDataFrame([(version,)], "version string")
-    marker.coalesce(1).write.mode("overwrite").text(f"{path.rstrip('/')}/_CURRENT")
+    line = version if tag is None else f"{version}\t{tag}"
+    marker = spark.createDataFrame([(line,)], "value string")
+    marker.coalesce(1).write.mode("append").text(f"{path.rstrip('/')}/_CURRENT")
     return rows
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The version of a table written by ``write_verified`` that ``_CURRENT`` names."""
-    version = spark.read.text(f"{path.rstrip('/')}/_CURRENT").first()[0]
-    return spark.read.parquet(f"{path.rstrip('/')}/{version}")
+def committed_tags(spark: SparkSession, path: str) -> set[str]:
+    """Tags of every version ever made current below ``path`` (a small marker folder)."""
+    marker = f"{path.rstrip('/')}/_CURRENT"
+    if not path_exists(spark, marker):
+        return set()
+    parts = spark.read.text(marker).select(F.split("value", "\t").alias("p"))
+    rows = parts.where(F.size("p") > 1).select(F.col("p")[1].alias("tag")).distinct().collect()
+    return {r["tag"] for r in rows}
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Name of the current version folder of ``path``, or None before the first write."""
+    marker = f"{path.rstrip('/')}/_CURRENT"
+    if not path_exists(spark, marker):
+        return None
+    return spark.read.text(marker).agg(F.max(F.split("value", "\t")[0])).first()[0]
+
+
+def read_current(spark: SparkSession, path: str, fmt: str = "parquet",
+                 options: dict[str, str] | None = None) -> DataFrame:
+    """The version of a table written by ``write_verified`` that is current."""
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"{path} has no written version")
+    return spark.read.options(**(options or {})).format(fmt).load(f"{path.rstrip('/')}/{version}")
+
+
+def export_csv(df: DataFrame, path: str) -> int:
+    """Export a result table as a CSV folder with a header line, as a new verified version."""
+    return write_verified(df, path, fmt="csv", options={"header": "true"})
+
+
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("job", T.StringType()),
+    T.StructField("component", T.StringType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("target", T.StringType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("columns", T.IntegerType()),
+    T.StructField("written_at", T.TimestampType()),
+])
+
+
+def append_manifest(spark: SparkSession, path: str, entries: list[tuple]) -> None:
+    """Append ETL manifest rows (job, component, source, target, rows, columns), one write time for all."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = [(*e, now) for e in entries]
+    append_rows(spark.createDataFrame(rows, MANIFEST_SCHEMA), path)
 
 
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
