@@ -7,7 +7,7 @@ import os
 import subprocess
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,8 +41,10 @@ def write_verified(df: DataFrame, path: str, expected_rows: int | None = None,
     """Write ``df`` into a fresh version folder below ``path`` and make it current
     once the written row count is confirmed.
 
-    The row count comes from an Observation of the write itself, not a second
-    scan. Making a version current appends its name to the ``_CURRENT``
+    The row count is read back from the written version, so it confirms what
+    reached storage; for parquet that count reads only the file footers, not
+    the data. (An Observation on the write would leave the session unable to
+    serialise closures that capture it, which breaks later MLlib fits.) Making a version current appends its name to the ``_CURRENT``
     marker folder; version names start with their UTC write time, so the
     greatest name is the current one. Nothing is deleted or overwritten: a
     failed or short write never replaces the previous version, and readers
@@ -51,14 +53,13 @@ def write_verified(df: DataFrame, path: str, expected_rows: int | None = None,
     version and of its tag is one append.
     """
     spark = df.sparkSession
-    obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
     version = f"v={dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:6]}"
     target = f"{path.rstrip('/')}/{version}"
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.options(**(options or {})).format(fmt).save(target)
-    rows = int(obs.get["rows"])
+    rows = spark.read.options(**(options or {})).format(fmt).load(target).count()
     if expected_rows is not None and rows != expected_rows:
         raise RuntimeError(f"wrote {rows} rows, expected {expected_rows}; {path} keeps its previous version")
     line = version if tag is None else f"{version}\t{tag}"
