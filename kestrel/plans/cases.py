@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.scores import COMPOSITE, SCORE_NAMES, SCORES_AND_COMPOSITE
-from kestrel.operators.dedupe import current_applications
 from kestrel.operators.features import behavioral_features
 from kestrel.operators.ordered import percentile_columns, running_sums
+from kestrel.plans.features import current
 from kestrel.session import materialize
 from kestrel.sources.tables import applications, read_table
 
@@ -22,7 +22,7 @@ HISTOGRAM_BINS = 60
 
 def scored(spark: SparkSession, folder: str) -> DataFrame:
     """Feature rows of current applications with device_id and applied_at kept."""
-    return materialize(behavioral_features(current_applications(applications(spark, folder)),
+    return materialize(behavioral_features(current(spark, folder),
                                            keep=["device_id", "applied_at"]))
 
 

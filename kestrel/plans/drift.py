@@ -15,6 +15,7 @@ from kestrel.operators.drift import (
 )
 from kestrel.operators.features import behavioral_features
 from kestrel.operators.ordered import ks_by, kolmogorov_pvalue
+from kestrel.plans.features import current
 from kestrel.session import materialize
 from kestrel.sources.tables import applications, read_optional, read_table
 
@@ -46,7 +47,7 @@ def drift_rows(values: DataFrame) -> DataFrame:
 
 def drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Live (applied from 2026-04-01) against reference applications per score."""
-    feats = materialize(behavioral_features(current_applications(applications(spark, folder)), keep=["applied_at"]))
+    feats = materialize(behavioral_features(current(spark, folder), keep=["applied_at"]))
     side = F.when(F.col("applied_at") < F.lit(LIVE_FROM), "ref").otherwise("live")
     values = long_scores(feats.withColumn("side", side), extra=["side"])
     return drift_rows(values)
@@ -163,13 +164,13 @@ def induced_drift(feats: DataFrame, seed: int = DRIFT_SEED) -> DataFrame:
 
 def induced_drift_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Drifted copy of the feature rows for drill runs (seeded, partition independent)."""
-    feats = behavioral_features(current_applications(applications(spark, folder)))
+    feats = behavioral_features(current(spark, folder))
     return induced_drift(feats)
 
 
 def cross_dataset_feature_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Per dataset and score: rows, prevalence and smoothed PSI against the base dataset."""
-    feats = materialize(behavioral_features(current_applications(applications(spark, folder)), by=["dataset"]))
+    feats = materialize(behavioral_features(current(spark, folder), by=["dataset"]))
     values = long_scores(feats, SCORE_NAMES, extra=["dataset"])
     base = values.where(F.col("dataset") == "base")
     edges = reference_edges(base, ["feature"], "value", distinct=False, open_ends=True)

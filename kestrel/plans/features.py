@@ -18,8 +18,13 @@ from kestrel.sources.tables import APPLICATION_COLUMNS, applications
 
 
 def current(spark: SparkSession, folder: str) -> DataFrame:
-    """Current applications: per row_id the latest ingested line."""
-    return current_applications(applications(spark, folder))
+    """Current applications: per row_id the latest ingested line, stored once.
+
+    Feature jobs read the current rows in several passes (exact medians,
+    fitted ranges, the scoring pass); storing them once keeps the shuffle of
+    the raw lines from running again for every pass.
+    """
+    return materialize(current_applications(applications(spark, folder)))
 
 
 def features(spark: SparkSession, folder: str) -> DataFrame:

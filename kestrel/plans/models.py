@@ -17,6 +17,7 @@ from kestrel.operators.forest import (
     ForestSpec, collect_models, fit_forests, fit_scored, flag_column, long_scores, score_columns,
 )
 from kestrel.operators.ordered import auc_by, percentile_columns, running_sums
+from kestrel.plans.features import current
 from kestrel.session import materialize
 from kestrel.sources.tables import applications, read_optional
 
@@ -26,7 +27,7 @@ SEED = 42
 
 
 def feature_rows(spark: SparkSession, folder: str, keep=("applied_at",)) -> DataFrame:
-    return materialize(behavioral_features(current_applications(applications(spark, folder)), keep=list(keep)))
+    return materialize(behavioral_features(current(spark, folder), keep=list(keep)))
 
 
 def base_spec(model_id: str = BASE_MODEL, **kw) -> ForestSpec:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from kestrel.functions.scores import SCORES_AND_COMPOSITE
 from kestrel.operators.dedupe import CRITICAL_COLUMNS
 from kestrel.operators.features import behavioral_features
-from kestrel.operators.dedupe import current_applications
 from kestrel.operators.quality import is_numeric, profile, rows_from_structs, status
+from kestrel.plans.features import current
 from kestrel.sources.tables import applications, read_optional
 
 # Plausible value bounds of raw application columns; breaches only warn.
@@ -120,7 +120,7 @@ def feature_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Gate the behavioural feature table built from the current applications."""
     from kestrel.functions.scores import SCORES_AND_COMPOSITE as cols
 
-    feats = behavioral_features(current_applications(applications(spark, folder))).select("row_id", *cols, "fraud_bool")
+    feats = behavioral_features(current(spark, folder)).select("row_id", *cols, "fraud_bool")
     return feature_table_report(feats)
 
 

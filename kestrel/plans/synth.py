@@ -14,6 +14,7 @@ from kestrel.functions.random import bernoulli, beta_integer, integer_between, u
 from kestrel.functions.scores import COMPOSITE, component_risk
 from kestrel.operators.dedupe import current_applications
 from kestrel.operators.features import behavioral_features
+from kestrel.plans.features import current
 from kestrel.sources.tables import applications
 
 SEED = 42
@@ -87,7 +88,7 @@ def biometric_blend(feats: DataFrame, seed: int = SEED) -> DataFrame:
 
 def synthetic_biometric_blend(spark: SparkSession, folder: str) -> DataFrame:
     """Synthetic component scores drawn from the label; never model inputs."""
-    feats = behavioral_features(current_applications(applications(spark, folder)))
+    feats = behavioral_features(current(spark, folder))
     return biometric_blend(feats)
 
 
