@@ -38,3 +38,28 @@ def test_biometric_risk_samples(spark):
     df = spark.createDataFrame([(0.95, 0.90, 95.0, 0.95), (0.20, 0.15, 50.0, 0.30)], "f double, l double, o double, n double")
     got = [r.r for r in df.select(biometric_risk(F.col("f"), F.col("l"), F.col("o"), F.col("n")).alias("r")).collect()]
     assert got == [0.0675, 0.7575]
+
+
+def test_stream_model_scoring_equals_batch_scoring_and_counts_add_up(spark, sf0001):
+    from kestrel.operators.forest import collect_models
+    from kestrel.plans import models as M
+
+    feats = M.feature_rows(spark, sf0001)
+    forest = collect_models(M.fit_model(feats, M.base_spec()))[M.BASE_MODEL]
+    base = tempfile.mkdtemp(prefix="kestrel-model-stream-")
+    rows = E.run_onboarding_model_stream(spark, sf0001, forest, os.path.join(base, "sink"), os.path.join(base, "ck"))
+    streamed = E.first_copies(rows, ["is_valid", "anomaly_score", "flagged_anomaly"]).where("is_valid") \
+        .select("offset_id", "anomaly_score", "flagged_anomaly").toPandas().set_index("offset_id").sort_index()
+    twin = E.onboarding_scores_batch(spark, sf0001).toPandas().set_index("offset_id").sort_index()
+    import numpy as np
+    expect = forest.score(twin[forest.features].to_numpy(dtype="float64")) - forest.offset
+    assert list(streamed.index) == list(twin.index)
+    assert np.allclose(streamed["anomaly_score"].to_numpy(), expect)
+    assert (streamed["flagged_anomaly"].to_numpy() == (expect > 0).astype(int)).all()
+    counts = M.onboarding_stream_model_counters(spark, sf0001).first()
+    assert counts["processed"] == len(twin)
+    assert counts["flagged"] == int((expect > 0).sum())
+    valid = E.onboarding_event_validation(spark, sf0001)
+    assert counts["processed"] + counts["failed"] == E.first_copies(
+        E.onboarding_batch(spark.read.parquet(os.path.join(sf0001, "onboarding_events.parquet"))), ["is_valid"]).count()
+    assert valid.count() >= counts["processed"] + counts["failed"]
