@@ -71,3 +71,33 @@ cur AS (
 agg AS (SELECT row_id, count(*) AS n_reviews, count(DISTINCT dec) > 1 AS decision_changed FROM rv GROUP BY row_id)
 SELECT cur.row_id, review_id, dec AS decision, reviewed_by, reviewed_at, notes, n_reviews, decision_changed
 FROM cur JOIN agg USING (row_id)"""
+
+# Flagged rows without any review, ranked by composite descending, then row_id.
+ANALYST_CASE_QUEUE_SQL = FEATURES_WITH + FLAGGED_CTE + """
+SELECT row_number() OVER (ORDER BY risk_anomaly_score DESC, row_id ASC) AS queue_rank, row_id, risk_anomaly_score,
+       device_id, applied_at
+FROM flg WHERE flagged AND NOT EXISTS (SELECT 1 FROM analyst_reviews r WHERE r.row_id = flg.row_id)"""
+
+# Flagged rows with a review, their current decision and how many kept rows share it.
+REVIEWED_CASE_OUTCOMES_SQL = FEATURES_WITH + FLAGGED_CTE + r""",
+rv AS (SELECT *, upper(regexp_replace(decision, '^\s+|\s+$', '', 'g')) AS dec FROM analyst_reviews),
+latest AS (
+  SELECT row_id, dec AS decision, count(*) OVER (PARTITION BY row_id) AS n_reviews,
+         row_number() OVER (PARTITION BY row_id ORDER BY reviewed_at DESC, review_id DESC) AS rn
+  FROM rv),
+kept AS (
+  SELECT flg.row_id, flg.risk_anomaly_score, flg.fraud_bool, latest.decision, latest.n_reviews
+  FROM flg JOIN latest ON latest.row_id = flg.row_id AND latest.rn = 1 WHERE flg.flagged)
+SELECT *, count(*) OVER (PARTITION BY decision) AS decision_count FROM kept"""
+
+# Sample Pearson correlation of every ordered pair of the seven scores; null for a constant variable.
+SCORE_CORRELATION_MATRIX_SQL = FEATURES_WITH + """,
+long AS (
+  SELECT row_id, v.name, v.value FROM feat, LATERAL (VALUES ('session_velocity_score', session_velocity_score),
+    ('device_reuse_score', device_reuse_score), ('address_stability_score', address_stability_score),
+    ('identity_consistency_score', identity_consistency_score), ('geographic_risk_score', geographic_risk_score),
+    ('financial_risk_score', financial_risk_score), ('risk_anomaly_score', risk_anomaly_score)) AS v(name, value)),
+pairs AS (SELECT a.name AS x, b.name AS y, a.value AS xv, b.value AS yv FROM long a JOIN long b USING (row_id))
+SELECT x, y, CASE WHEN stddev_samp(xv) > 0 AND stddev_samp(yv) > 0 THEN
+         CASE WHEN x = y THEN 1.0 ELSE greatest(-1.0, least(1.0, corr(xv, yv))) END END AS corr
+FROM pairs GROUP BY x, y"""

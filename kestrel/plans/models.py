@@ -208,8 +208,9 @@ def drift_triggered_retrain(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_dataset_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Forest fitted on all current applications, evaluated per dataset variant."""
-    cur = materialize(current_applications(applications(spark, folder)))
-    global_feats = behavioral_features(cur)
+    cur = current(spark, folder)
+    # The fit reads its rows in several passes (count, tree sizing, fit, offsets).
+    global_feats = materialize(behavioral_features(cur))
     nodes = fit_model(global_feats, base_spec())
     per_ds = behavioral_features(cur, by=["dataset"])
     scored = materialize(score_with(per_ds, nodes, keep=("row_id", "dataset", "_source_label")))

@@ -20,3 +20,15 @@ WITH d AS (SELECT DISTINCT requested_at AS t FROM scoring_requests),
 g AS (SELECT t AS silence_start, lead(t) OVER (ORDER BY t) AS silence_end FROM d)
 SELECT silence_start, silence_end, (epoch_us(silence_end) - epoch_us(silence_start)) / 1e6 AS gap_s
 FROM g WHERE silence_end IS NOT NULL AND epoch_us(silence_end) - epoch_us(silence_start) >= 600000000"""
+
+# Lag of every onboarding and biometric record per stream and UTC day of production.
+LATE_EVENT_ACCOUNTING_SQL = """
+WITH e AS (
+  SELECT 'onboarding' AS stream, produced_at, received_at FROM onboarding_events
+  UNION ALL
+  SELECT 'biometric', produced_at, received_at FROM biometric_events),
+l AS (SELECT stream, CAST(produced_at AS DATE) AS day, (epoch_us(received_at) - epoch_us(produced_at)) / 1e6 AS lag
+      FROM e)
+SELECT stream, day, count(*) AS records, count(*) FILTER (WHERE lag > 3600) AS late_1h,
+       count(*) FILTER (WHERE lag > 86400) AS late_1d, max(lag) AS max_lag_s, quantile_cont(lag, 0.99) AS p99_lag_s
+FROM l GROUP BY ALL"""

@@ -6,8 +6,10 @@ import pytest
 
 from compare import compare, duck
 from kestrel.plans import (
-    cases, cases_sql, drift, drift_sql, features, features_sql, identity, identity_sql, service, service_sql,
+    cases, cases_sql, drift, drift_sql, features, features_sql, identity, identity_sql, models, models_sql, service,
+    service_sql,
 )
+from kestrel.streaming import events, events_sql
 
 CASES = [
     ("applications_latest_upsert", features.applications_latest_upsert, features_sql.APPLICATIONS_LATEST_UPSERT_SQL),
@@ -27,6 +29,15 @@ CASES = [
     ("drift_history_feed", drift.drift_history_feed, drift_sql.DRIFT_HISTORY_FEED_SQL),
     ("retrain_trigger", drift.retrain_trigger, drift_sql.RETRAIN_TRIGGER_SQL),
     ("latest_drift_gauges", drift.latest_drift_gauges, drift_sql.LATEST_DRIFT_GAUGES_SQL),
+    ("analyst_case_queue", cases.analyst_case_queue, cases_sql.ANALYST_CASE_QUEUE_SQL),
+    ("reviewed_case_outcomes", cases.reviewed_case_outcomes, cases_sql.REVIEWED_CASE_OUTCOMES_SQL),
+    ("score_correlation_matrix", cases.score_correlation_matrix, cases_sql.SCORE_CORRELATION_MATRIX_SQL),
+    ("holdout_split", models.holdout_split, models_sql.HOLDOUT_SPLIT_SQL),
+    ("component_table_normalize", identity.component_table_normalize, identity_sql.COMPONENT_TABLE_NORMALIZE_SQL),
+    ("liveness_table_normalize", identity.liveness_table_normalize, identity_sql.LIVENESS_TABLE_NORMALIZE_SQL),
+    ("component_roc_curve", identity.component_roc_curve, identity_sql.COMPONENT_ROC_CURVE_SQL),
+    ("late_event_accounting", service.late_event_accounting, service_sql.LATE_EVENT_ACCOUNTING_SQL),
+    ("stream_redelivery_dedupe", events.stream_redelivery_dedupe, events_sql.STREAM_REDELIVERY_DEDUPE_SQL),
 ]
 
 
