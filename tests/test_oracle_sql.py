@@ -38,6 +38,11 @@ CASES = [
     ("component_roc_curve", identity.component_roc_curve, identity_sql.COMPONENT_ROC_CURVE_SQL),
     ("late_event_accounting", service.late_event_accounting, service_sql.LATE_EVENT_ACCOUNTING_SQL),
     ("stream_redelivery_dedupe", events.stream_redelivery_dedupe, events_sql.STREAM_REDELIVERY_DEDUPE_SQL),
+    ("drift_alert_lines", drift.drift_alert_lines, drift_sql.DRIFT_ALERT_LINES_SQL),
+    ("drift_alert_persistence", drift.drift_alert_persistence, drift_sql.DRIFT_ALERT_PERSISTENCE_SQL),
+    ("rollout_stage_gate", service.rollout_stage_gate, service_sql.ROLLOUT_STAGE_GATE_SQL),
+    ("canary_traffic_split", service.canary_traffic_split, service_sql.CANARY_TRAFFIC_SPLIT_SQL),
+    ("latency_window_quantiles", service.latency_window_quantiles, service_sql.LATENCY_WINDOW_QUANTILES_SQL),
 ]
 
 
