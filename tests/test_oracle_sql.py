@@ -6,8 +6,8 @@ import pytest
 
 from compare import compare, duck
 from kestrel.plans import (
-    cases, cases_sql, drift, drift_sql, features, features_sql, identity, identity_sql, models, models_sql, service,
-    service_sql,
+    cases, cases_sql, drift, drift_sql, features, features_sql, identity, identity_sql, models, models_sql, quality,
+    quality_sql, service, service_sql,
 )
 from kestrel.streaming import events, events_sql
 
@@ -39,6 +39,8 @@ CASES = [
     ("late_event_accounting", service.late_event_accounting, service_sql.LATE_EVENT_ACCOUNTING_SQL),
     ("stream_redelivery_dedupe", events.stream_redelivery_dedupe, events_sql.STREAM_REDELIVERY_DEDUPE_SQL),
     ("drift_alert_lines", drift.drift_alert_lines, drift_sql.DRIFT_ALERT_LINES_SQL),
+    ("pre_ingestion_gate", quality.pre_ingestion_gate, quality_sql.PRE_INGESTION_GATE_SQL),
+    ("feature_quality_gate", quality.feature_quality_gate, quality_sql.FEATURE_QUALITY_GATE_SQL),
     ("drift_alert_persistence", drift.drift_alert_persistence, drift_sql.DRIFT_ALERT_PERSISTENCE_SQL),
     ("rollout_stage_gate", service.rollout_stage_gate, service_sql.ROLLOUT_STAGE_GATE_SQL),
     ("canary_traffic_split", service.canary_traffic_split, service_sql.CANARY_TRAFFIC_SPLIT_SQL),
