@@ -37,8 +37,14 @@ def embedding_pairs(emb: DataFrame, seed: int = SEED, neighbours: int = PAIR_NEI
     number of pairs, never all pairs of its label, and ranks come from
     range-partitioned running counts, so a label holding a third of all rows
     is still spread over many tasks.
+
+    A vector without a label, without an embedding or with a missing
+    component cannot form a labelled pair and is left out; pairs need
+    embeddings of equal length.
     """
-    keyed = emb.select("vec_id", "label", "embedding", uniform(seed, 0, F.col("vec_id")).alias("_u"),
+    usable = emb.where(F.col("label").isNotNull() & F.col("embedding").isNotNull()
+                       & ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x)))
+    keyed = usable.select("vec_id", "label", "embedding", uniform(seed, 0, F.col("vec_id")).alias("_u"),
                        uniform(seed, 1, F.col("vec_id")).alias("_g"), F.lit(1).alias("_one"))
     steps = F.sequence(F.lit(1), F.lit(neighbours))
 
@@ -56,7 +62,7 @@ def embedding_pairs(emb: DataFrame, seed: int = SEED, neighbours: int = PAIR_NEI
     glob = running_sums(keyed, [], ["_g", "vec_id"], ["_one"]).withColumnRenamed("cum__one", "_r")
     diff = neighbour_pairs(glob, []).where(~F.col("_la").eqNullSafe(F.col("_lb"))) \
         .select("vec_id_a", "vec_id_b", "_ea", "_eb", F.lit(0).alias("true_label"))
-    pairs = same.unionByName(diff).withColumn(
+    pairs = same.unionByName(diff).where(F.size("_ea") == F.size("_eb")).withColumn(
         "_p", uniform(seed, 2, F.col("vec_id_a"), F.col("vec_id_b")))
     counts = pairs.groupBy("true_label").count().agg(F.min("count").alias("_m"))
     ranked = running_sums(pairs.withColumn("_one", F.lit(1)), ["true_label"], ["_p", "vec_id_a", "vec_id_b"],
