@@ -62,7 +62,7 @@ def test_clean_file_is_written_only_when_the_gate_passes(spark, sf0001, tmp_path
     assert read_current(spark, target).count() == dedupe_by_content(lines).count() == dup["kept_lines"]
     assert spark.read.parquet(report).where(F.col("run_at").isNull()).count() == 0
 
-    # A delivered file without the income column fails the required-column check.
+    # A made-up delivered file without the income column: it fails the required-column check.
     broken = tmp_path / "broken"
     lines.drop("income").write.parquet(str(broken / "applications.parquet"))
     target2, report2 = str(tmp_path / "clean2"), str(tmp_path / "report2")
