@@ -63,3 +63,20 @@ def test_stream_model_scoring_equals_batch_scoring_and_counts_add_up(spark, sf00
     assert counts["processed"] + counts["failed"] == E.first_copies(
         E.onboarding_batch(spark.read.parquet(os.path.join(sf0001, "onboarding_events.parquet"))), ["is_valid"]).count()
     assert valid.count() >= counts["processed"] + counts["failed"]
+
+
+def test_live_minute_counters_emit_only_final_windows(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="kestrel-counters-")
+    emitted, dropped = E.run_minute_counter_stream(spark, sf0001, os.path.join(base, "sink"), os.path.join(base, "ck"))
+    exact = E.stream_minute_counters(spark, sf0001)
+    assert dropped == 0
+    assert emitted.count() > 0
+    # Every emitted window is final: it equals the whole-table count of that window.
+    assert emitted.select("window_start", "window_end", "processed", "errors").exceptAll(
+        exact.select("window_start", "window_end", "processed", "errors")).count() == 0
+    newest = spark.read.parquet(os.path.join(sf0001, "onboarding_events.parquet")).agg(F.max("produced_at")).first()[0]
+    last_emitted = emitted.agg(F.max("window_end")).first()[0]
+    assert last_emitted <= newest
+    # A second run over the same input adds nothing.
+    again, _ = E.run_minute_counter_stream(spark, sf0001, os.path.join(base, "sink"), os.path.join(base, "ck"))
+    assert again.count() == emitted.count()
