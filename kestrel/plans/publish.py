@@ -141,3 +141,87 @@ def write_normalized_component(spark: SparkSession, folder: str, name: str, targ
     append_manifest(spark, manifest, [
         ("component_table_normalize", name, table_path(folder, name), target, rows, len(out.columns))])
     return rows
+
+
+def append_drift_history(spark: SparkSession, folder: str, history: str, live_source: str = "live") -> int:
+    """Append the drift report rows to the history with one run time and the live source; returns rows."""
+    from kestrel.plans.drift import drift_report
+
+    report = materialize(drift_report(spark, folder))
+    rows = report.withColumn("run_timestamp", F.lit(_run_time()).cast("timestamp")) \
+        .withColumn("live_source", F.lit(live_source))
+    append_rows(rows, history)
+    return report.count()
+
+
+def store_forest_model(spark: SparkSession, folder: str, model: str) -> DataFrame:
+    """Fit the forest, store its node table as the model and a parameter row
+    (trees, subsample, contamination, seed, inputs, training rows, offset)
+    next to it; returns the parameter row."""
+    from kestrel.plans.models import base_spec, feature_rows, fit_model
+
+    feats = feature_rows(spark, folder)
+    spec = base_spec()
+    nodes = materialize(fit_model(feats, spec))
+    write_verified(nodes, f"{model.rstrip('/')}/nodes")
+    offset = nodes.agg(F.first("offset")).first()[0]
+    params = spark.createDataFrame(
+        [(spec.model_id, spec.n_trees, spec.subsample, spec.contamination, spec.feature_share, spec.seed,
+          ",".join(spec.features), feats.count(), float(offset), _run_time())],
+        "model_id string, n_trees int, subsample int, contamination double, feature_share double, seed int, "
+        "inputs string, training_rows long, offset double, fitted_at timestamp")
+    write_verified(params, f"{model.rstrip('/')}/params")
+    return params
+
+
+def store_anomaly_scores(spark: SparkSession, folder: str, scores: str, metrics: str) -> DataFrame:
+    """Replace the anomaly score table with a new verified version and store the
+    confusion matrix and classification metrics against fraud_bool; returns the metrics."""
+    from kestrel.plans.models import classification_metrics, isolation_forest_scoring
+
+    scored = materialize(isolation_forest_scoring(spark, folder))
+    write_verified(scored, scores)
+    m = materialize(classification_metrics(scored, "flagged_anomaly", "fraud_bool", "anomaly_score"))
+    write_verified(m, metrics)
+    return m
+
+
+def write_identity_results(spark: SparkSession, folder: str, target: str) -> int:
+    """Store the identity rule results per claim."""
+    from kestrel.plans.identity import identity_mismatch_detection
+
+    return write_verified(identity_mismatch_detection(spark, folder), target)
+
+
+def write_document_results(spark: SparkSession, folder: str, target: str) -> int:
+    """Store the parsed OCR fields and their comparison with ground truth per document."""
+    from kestrel.plans.identity import ocr_field_extraction
+
+    return write_verified(ocr_field_extraction(spark, folder), target)
+
+
+def write_dead_letters(spark: SparkSession, folder: str, topic: str, target: str) -> DataFrame:
+    """Store the invalid records of an event table (payload and named violations) as a dead-letter
+    table; returns one row with the valid and invalid counts. ``topic`` is 'onboarding' or 'biometric'."""
+    from kestrel.streaming.events import (
+        BIOMETRIC_CONTRACT, ONBOARDING_CONTRACT, dead_letters, validated,
+    )
+
+    table = f"{topic}_events"
+    contract = ONBOARDING_CONTRACT if topic == "onboarding" else BIOMETRIC_CONTRACT
+    events = read_table(spark, folder, table)
+    checked = materialize(validated(events, contract).select("offset_id", "is_valid", "violations"))
+    write_verified(dead_letters(checked, events), target)
+    return checked.agg(F.sum(F.col("is_valid").cast("int")).cast("long").alias("valid"),
+                       F.sum((~F.col("is_valid")).cast("int")).cast("long").alias("invalid"))
+
+
+def store_feature_table(spark: SparkSession, folder: str, target: str, ranges: str) -> int:
+    """Replace the feature table (row count verified against the current row_ids) and
+    store the fitted min and max of every score term beside it for event scoring."""
+    from kestrel.plans.features import behavioral_feature_build, current, fitted_feature_ranges
+
+    expected = current(spark, folder).select("row_id").distinct().count()
+    rows = write_verified(materialize(behavioral_feature_build(spark, folder)), target, expected_rows=expected)
+    write_verified(fitted_feature_ranges(spark, folder), ranges)
+    return rows

@@ -110,3 +110,47 @@ def test_component_writes_leave_manifest_rows(spark, sf0001, tmp_path):
     assert norm["columns"] == len(read_current(spark, str(tmp_path / "face_norm")).columns)
     combined = read_current(spark, str(tmp_path / "combined"))
     assert combined.select("combined_at").distinct().count() == 1
+
+
+def test_drift_history_append_keeps_earlier_runs(spark, sf0001, tmp_path):
+    history = str(tmp_path / "history")
+    first = publish.append_drift_history(spark, sf0001, history)
+    second = publish.append_drift_history(spark, sf0001, history, live_source="synthetic_shift")
+    rows = spark.read.parquet(history)
+    assert rows.count() == first + second
+    assert rows.select("run_timestamp").distinct().count() == 2
+    assert {r[0] for r in rows.select("live_source").distinct().collect()} == {"live", "synthetic_shift"}
+
+
+def test_stored_model_and_scores(spark, sf0001, tmp_path):
+    params = publish.store_forest_model(spark, sf0001, str(tmp_path / "model")).first()
+    nodes = read_current(spark, str(tmp_path / "model" / "nodes"))
+    assert nodes.select("tree_id").distinct().count() == params["n_trees"]
+    assert params["training_rows"] == applications(spark, sf0001).select("row_id").distinct().count()
+    m = publish.store_anomaly_scores(spark, sf0001, str(tmp_path / "scores"), str(tmp_path / "metrics")).first()
+    scores = read_current(spark, str(tmp_path / "scores"))
+    assert scores.count() == params["training_rows"]
+    labelled = scores.where(F.col("fraud_bool").isNotNull()).count()
+    assert m["tp"] + m["fp"] + m["tn"] + m["fn"] == labelled
+
+
+def test_dead_letters_hold_every_invalid_record(spark, odd, tmp_path):
+    from kestrel.streaming.events import onboarding_event_validation
+
+    counts = publish.write_dead_letters(spark, odd, "onboarding", str(tmp_path / "dead")).first()
+    dead = read_current(spark, str(tmp_path / "dead"))
+    check = onboarding_event_validation(spark, odd)
+    assert dead.count() == counts["invalid"] == check.where("NOT is_valid").count()
+    assert counts["valid"] + counts["invalid"] == read_table(spark, odd, "onboarding_events").count()
+    assert dead.where(F.size("violations") == 0).count() == 0
+    assert "payload" in dead.columns
+
+
+def test_feature_table_and_ranges_are_stored_together(spark, sf0001, tmp_path):
+    rows = publish.store_feature_table(spark, sf0001, str(tmp_path / "features"), str(tmp_path / "ranges"))
+    assert read_current(spark, str(tmp_path / "features")).count() == rows
+    assert read_current(spark, str(tmp_path / "ranges")).count() == 6
+    assert publish.write_identity_results(spark, sf0001, str(tmp_path / "identity")) == \
+        read_table(spark, sf0001, "identity_claims").count()
+    assert publish.write_document_results(spark, sf0001, str(tmp_path / "documents")) == \
+        read_table(spark, sf0001, "ocr_results").count()
