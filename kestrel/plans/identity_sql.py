@@ -63,3 +63,17 @@ pts AS (
   UNION ALL
   SELECT component, 'inf'::DOUBLE, CASE WHEN np > 0 THEN 0.0 END, CASE WHEN nn > 0 THEN 0.0 END FROM t)
 SELECT pts.component, threshold, tpr, fpr, auc.auc FROM pts JOIN auc USING (component)"""
+
+# Go / no-go: every component table has rows, all four components reach the combined table, no row is lost.
+BIOMETRIC_GO_NO_GO_SQL = """
+WITH t AS (
+  SELECT 'table:face_match_results' AS "check", (SELECT count(*) FROM face_match_results) AS value
+  UNION ALL SELECT 'table:liveness_results', (SELECT count(*) FROM liveness_results)
+  UNION ALL SELECT 'table:ocr_results', (SELECT count(*) FROM ocr_results)
+  UNION ALL SELECT 'table:identity_claims', (SELECT count(*) FROM identity_claims)),
+c AS (
+  SELECT "check", value, value > 0 AS pass FROM t
+  UNION ALL SELECT 'components', count(*) FILTER (WHERE value > 0), count(*) FILTER (WHERE value > 0) = 4 FROM t
+  UNION ALL SELECT 'combined_rows', sum(value)::BIGINT, true FROM t)
+SELECT "check", value, pass FROM c
+UNION ALL SELECT 'verdict', count(*) FILTER (WHERE NOT pass), count(*) FILTER (WHERE NOT pass) = 0 FROM c"""

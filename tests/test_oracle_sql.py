@@ -26,6 +26,7 @@ CASES = [
     ("daily_service_health", service.daily_service_health, service_sql.DAILY_SERVICE_HEALTH_SQL),
     ("traffic_silence_alert", service.traffic_silence_alert, service_sql.TRAFFIC_SILENCE_ALERT_SQL),
     ("biometric_threshold_rates", identity.biometric_threshold_rates, identity_sql.BIOMETRIC_THRESHOLD_RATES_SQL),
+    ("biometric_go_no_go", identity.biometric_go_no_go, identity_sql.BIOMETRIC_GO_NO_GO_SQL),
     ("drift_history_feed", drift.drift_history_feed, drift_sql.DRIFT_HISTORY_FEED_SQL),
     ("retrain_trigger", drift.retrain_trigger, drift_sql.RETRAIN_TRIGGER_SQL),
     ("latest_drift_gauges", drift.latest_drift_gauges, drift_sql.LATEST_DRIFT_GAUGES_SQL),
