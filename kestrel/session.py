@@ -102,12 +102,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and read it back.
+    """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
 
     Used at table boundaries a job reads several times (the feature table, a
-    scored table), so later passes read stored rows instead of recomputing the
-    shuffle that built them. Reliable storage, so a lost executor does not
-    force a recomputation either.
+    scored table): later passes read only the columns they need instead of
+    recomputing the shuffle that built them, and a lost executor costs nothing
+    but the re-read.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

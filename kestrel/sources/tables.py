@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,10 +60,12 @@ def table_path(folder: str, name: str) -> str:
 
 
 def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
-    """True when the table is present; a missing table is a normal state."""
+    """True when the table is present; a missing table is a normal state.
+
+    The lookup goes through the file system the session reads from, so a path
+    without a scheme means the same place here as in ``spark.read``.
+    """
     path = table_path(folder, name)
-    if "://" not in path:
-        return os.path.exists(path)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -84,8 +84,3 @@ def read_optional(spark: SparkSession, folder: str, name: str) -> DataFrame | No
 
 def applications(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "applications")
-
-
-def nan_to_null(col: F.Column) -> F.Column:
-    """NaN becomes null so that aggregates and comparisons treat it as missing."""
-    return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col)
