@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from kestrel.session import materialize
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-SHARD_DIGESTS = 65_536
+SHARD_DIGESTS = 4096
 _NO_ID = np.iinfo(np.int64).min
 _BITS_PER_DIGEST = 2
 _INDEX_SCHEMA = "shard int, levels array<binary>, digests binary, ids binary, rows binary, counts binary"

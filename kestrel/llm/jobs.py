@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.llm.exact_dedup import exact_dedup, keep_first
+from kestrel.llm.language import fit_language_model, identify_language
+from kestrel.llm.language_model import score_texts
 from kestrel.llm.mixing import temperature_mix
 from kestrel.llm.packing import pack_documents
+from kestrel.llm.samples import share_of
 from kestrel.llm.token_files import read_documents, write_token_files
 from kestrel.llm.tokens import read_vocabulary
+from kestrel.llm.toxicity import fit_toxicity_model, score_toxicity
 from kestrel.session import scratch_path
 from kestrel.sources.tables import read_table
 
@@ -36,6 +41,29 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_documents(spark, path)
 
 
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a neural language model finds each text; a fifth of the documents is held out."""
+    docs = read_table(spark, folder, "documents")
+    return score_texts(docs, share_of(F.col("doc_id"), 5) != 1)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each text is toxic; a quarter of the labels is held out."""
+    docs = read_table(spark, folder, "documents")
+    held_out = share_of(F.col("doc_id"), 4) == 2
+    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
+    model = fit_toxicity_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each text; a quarter of the known languages is held out."""
+    docs = read_table(spark, folder, "documents")
+    held_out = share_of(F.col("doc_id"), 4) == 2
+    model = fit_language_model(docs.where(~held_out))
+    return identify_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Stage: one document of each group of equal texts."""
     return keep_first(docs)
