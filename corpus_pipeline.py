@@ -13,7 +13,9 @@ from kestrel.session import materialize
 from kestrel.sources.tables import read_table
 
 STAGES = [
+    ("language", jobs.keep_languages),
     ("exact copies", jobs.drop_copies),
+    ("near copies", jobs.drop_near_copies),
     ("source mix", jobs.mix_sources),
     ("packing", jobs.pack),
 ]
