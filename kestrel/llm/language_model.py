@@ -38,8 +38,8 @@ SENT_WORDS = 200_000
 CLASSES = 192
 WORD_CLASSES = 96
 _PLAIN_ENDINGS, _MARKED_ENDINGS = 64, 16  # the rest of the classes: endings before a comma or full stop
-_COUNTED_AT_ONCE = 500_000
-_REMEMBERED_WORDS = 1_000_000
+_COUNTED_AT_ONCE = 300_000
+_REMEMBERED_WORDS = 400_000
 _END = b""  # no word is empty
 _DOC_SCHEMA = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, counts double, gain double, rare array<binary>"
 

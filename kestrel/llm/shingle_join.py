@@ -23,7 +23,6 @@ empty table gives no rows; other columns are ignored.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -32,6 +31,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from kestrel.llm.components import Groups, block_pairs, connected_components
 from kestrel.llm.tokens import text_groups
@@ -39,48 +39,38 @@ from kestrel.session import materialize
 
 #: Shingles per counter on average, and the most counters there are (one bit each is sent to the tasks).
 COUNTER_SHARE = 64
-MOST_COUNTERS = 1 << 28
+MOST_COUNTERS = 1 << 24
 #: Documents beyond the average count at which a shingle is frequent.
 FREQUENT = 64
 _CHUNK = 1 << 16
 _SKETCH_BITS = 1024
 _BLOCK_SHINGLES = 1_000_000
-_REMEMBERED_WORDS = 1_000_000
-
-
-class _WordHashes(dict):
-    """64-bit hashes of words, remembered."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = value = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-        return value
-
-
-_HASHES = _WordHashes()
 
 
 def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
     """Sorted distinct 64-bit shingle hashes of each text."""
-    if len(_HASHES) > _REMEMBERED_WORDS:
-        _HASHES.clear()
     split = [t.encode().lower().split() for t in texts]
     lengths = [len(s) for s in split]
-    hashes = np.fromiter(map(_HASHES.__getitem__, chain.from_iterable(split)), np.uint64, sum(lengths))
+    hashes = np.fromiter(map(xxh64_intdigest, chain.from_iterable(split)), np.uint64, sum(lengths))
+    # Mixed over all texts at once; what reaches into the next text is left out below.
+    mixed = [np.zeros(len(hashes), np.uint64)]
+    for k in range(words if len(hashes) else 0):
+        step = mixed[-1].copy()
+        step[:len(step) - k] ^= hashes[k:]
+        step *= np.uint64(0x9E3779B97F4A7C15)
+        mixed.append(step ^ (step >> np.uint64(32)))
     sets, at = [], 0
     for n in lengths:
-        own, width = hashes[at:at + n], min(n, words)
+        width = min(n, words)
+        own = np.sort(mixed[width][at:at + n - width + 1]) if n else mixed[0][:0]
+        sets.append(own[np.append(True, own[1:] != own[:-1])] if n else own)
         at += n
-        mixed = np.zeros(n - width + 1 if n else 0, np.uint64)
-        for k in range(width):
-            mixed = (mixed ^ own[k:k + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
-            mixed ^= mixed >> np.uint64(32)
-        sets.append(np.unique(mixed))
     return sets
 
 
-def sketch(shingles: np.ndarray) -> bytes:
+def sketch(shingles: np.ndarray, at_least: int = _SKETCH_BITS) -> bytes:
     """A bit per place, set where an odd number of shingles fall; larger sets have more places."""
-    bits = max(_SKETCH_BITS, 1 << int(max(len(shingles) - 1, 1)).bit_length())
+    bits = max(at_least, 1 << int(max(len(shingles) - 1, 1)).bit_length())
     return np.packbits(np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
 
 
@@ -107,8 +97,13 @@ def _sets_of(docs: DataFrame, words: int):
     return sets
 
 
+def _counter(shingles: np.ndarray, counters: int) -> np.ndarray:
+    """The counter of each shingle; ``counters`` is a power of two."""
+    return (shingles >> np.uint64(20)).astype(np.int64) & (counters - 1)
+
+
 def _set_key(shingles: np.ndarray) -> int:
-    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
+    return int(np.uint64(xxh64_intdigest(shingles.tobytes())).view(np.int64))
 
 
 def _batch(names: str, *columns) -> pa.RecordBatch:
@@ -120,15 +115,13 @@ def describe(docs: DataFrame, words: int, counters: int) -> DataFrame:
     sets = _sets_of(docs, words)
 
     def described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(counters, np.uint8)
+        counts = np.zeros(counters, np.uint32)
         for ids, found in sets(batches):
-            for s in found:
-                cells = (s >> np.uint64(20)).astype(np.int64) % counters
-                counts[cells] += counts[cells] < 255
+            np.add.at(counts, _counter(np.concatenate(found), counters), np.uint32(1))
             yield _batch("id key n data chunk", pa.array(ids, pa.int64()), [_set_key(s) for s in found],
                          pa.array([len(s) for s in found], pa.int64()), [sketch(s) for s in found],
                          pa.nulls(len(ids), pa.int32()))
-        parts = counts.reshape(-1, min(_CHUNK, counters))
+        parts = np.minimum(counts, 255).astype(np.uint8).reshape(-1, min(_CHUNK, counters))
         empty = pa.nulls(len(parts), pa.int64())
         yield _batch("id key n data chunk", empty, empty, empty, [p.tobytes() for p in parts],
                      pa.array(range(len(parts)), pa.int32()))
@@ -161,7 +154,7 @@ def prefixes(docs: DataFrame, words: int, percent: int, frequent: np.ndarray, co
             for s in found:
                 if len(s) and (key := _set_key(s)) not in seen:
                     seen.add(key)
-                    hot = often[(s >> np.uint64(20)).astype(np.int64) % counters]
+                    hot = often[_counter(s, counters)]
                     length = len(s) - (percent * len(s) + 99) // 100 + 1
                     rare = s[~hot][:length]
                     shingles += [rare, s[hot][:length - len(rare)]]
@@ -203,13 +196,13 @@ def _verified(percent: int):
     def connected(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("id").sort_values("id", ignore_index=True)
         sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
-        sizes, bits = np.array([len(s) for s in sets]), _folded([sketch(s) for s in sets])
+        sizes, bits = np.array([len(s) for s in sets]), _folded([sketch(s, 8 * _SKETCH_BITS) for s in sets])
         groups = Groups(len(sets))
         for i in range(1, len(sets)):
             near = np.flatnonzero(maybe_similar(bits, sizes, i, slice(0, i), percent))
             for j in near:
                 if groups.names[i] != groups.names[j]:
-                    shared = len(sets[i]) + len(sets[j]) - len(np.union1d(sets[i], sets[j]))
+                    shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                     if 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared):
                         groups.join(np.array([i, j]))
         linked, ids = groups.names != np.arange(len(sets)), rows["id"].to_numpy()

@@ -24,8 +24,9 @@ _UNIT_BORDER = re.compile(r"(?<=\S)(?= )")
 _TAIL = ".,;:!?#$%&*"
 #: Texts are encoded in groups of about this many characters.
 GROUP_CHARS = 2_000_000
-#: Units remembered per worker before the memory is emptied, about 150 bytes each.
-REMEMBERED_UNITS = 1_000_000
+#: Units remembered per worker before the memory is emptied, about 200 bytes each.
+REMEMBERED_UNITS = 400_000
+_REMEMBERED_PARTS = 200_000
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
@@ -88,6 +89,8 @@ class Encoder:
         return (stem, text[len(stem):]) if stem and stem[-1].isalpha() else (text, "")
 
     def _learn(self, units: list) -> None:
+        if len(self._parts) > _REMEMBERED_PARTS:
+            self._parts = {}
         spelled = [self._spelled(u) for u in units]
         new = [p for p in dict.fromkeys(chain.from_iterable(spelled)) if p not in self._parts]
         for part, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):

@@ -45,7 +45,7 @@ SECOND_PERSON = frozenset(("you", "your", "yours", "yourself", "du", "dich", "di
 # Digits and signs written for letters.
 _LOOKALIKES = str.maketrans("01345@$", "oieasas")
 _NEAR = 3
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 400_000
 _FEATURES = 12
 
 
