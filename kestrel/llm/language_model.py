@@ -35,9 +35,9 @@ from kestrel.llm.tokens import text_groups
 from kestrel.session import materialize
 
 SENT_WORDS = 200_000
-CLASSES = 192
-WORD_CLASSES = 96
-_PLAIN_ENDINGS, _MARKED_ENDINGS = 64, 16  # the rest of the classes: endings before a comma or full stop
+CLASSES = 128
+WORD_CLASSES = 64
+_PLAIN_ENDINGS, _MARKED_ENDINGS = 40, 12  # the rest of the classes: endings before a comma or full stop
 _COUNTED_AT_ONCE = 300_000
 _REMEMBERED_WORDS = 400_000
 _END = b""  # no word is empty
@@ -160,34 +160,44 @@ def count_words(training: DataFrame) -> DataFrame:
             for text in texts:
                 counts.update(words_of(text))
             if len(counts) > _COUNTED_AT_ONCE:
-                yield _pairs(counts.keys(), counts.values(), pa.binary(), "word")
+                yield _pairs(counts)
                 counts.clear()
-        yield _pairs(counts.keys(), counts.values(), pa.binary(), "word")
+        yield _pairs(counts)
 
     return training.mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _pairs(keys, values, kind: pa.DataType, name: str) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(keys, kind), pa.array(values, pa.int64())], names=[name, "n"])
+def _pairs(counts: Counter[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())],
+                                      names=["word", "n"])
 
 
-def count_classes(training: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """(cell, n): how often each class follows each two classes, over whole texts."""
+def count_classes(training: DataFrame, lexicon: Lexicon) -> np.ndarray:
+    """How often each class follows each two classes, over whole texts (classes x classes x classes).
+
+    Tasks pass on one dense block per first class, so what is shuffled and what
+    reaches the caller has a fixed size per task and in all.
+    """
     sent = training.sparkSession.sparkContext.broadcast(lexicon)
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES ** 3, np.int32)
+        total = np.zeros(CLASSES ** 3, np.uint32)
         for _, texts in text_groups(batches):
             words = [words_of(t) for t in texts]
-            numbers = sent.value.numbers(words)
-            classes = sent.value.classes[numbers]
-            cells = contexts(classes, _starts(words)) * CLASSES + classes
-            found, n = np.unique(cells, return_counts=True)
-            total[found] += n.astype(np.int32)
-        cells = np.flatnonzero(total)
-        yield _pairs(cells, total[cells], pa.int64(), "cell")
+            classes = sent.value.classes[sent.value.numbers(words)]
+            np.add.at(total, contexts(classes, _starts(words)) * CLASSES + classes, np.uint32(1))
+        yield pa.RecordBatch.from_arrays([pa.array(range(CLASSES), pa.int32()),
+                                          pa.array([x.tobytes() for x in total.reshape(CLASSES, -1)])], names=["first", "n"])
+
+    def summed(blocks: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(CLASSES ** 2)
+        for block in blocks["n"]:
+            total += np.frombuffer(block, np.uint32)
+        return pd.DataFrame({"first": blocks["first"].iloc[:1], "n": [total.astype(np.float32).tobytes()]})
 
-    return training.mapInArrow(counted, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    rows = training.mapInArrow(counted, "first int, n binary").groupBy("first") \
+        .applyInPandas(summed, "first int, n binary").orderBy("first").collect()
+    return np.frombuffer(b"".join(r["n"] for r in rows), np.float32)
 
 
 def _starts(words: list[list[bytes]]) -> np.ndarray:
@@ -228,9 +238,9 @@ def score_texts(docs: DataFrame, training: F.Column, id_col: str = "doc_id", tex
     in_class = counts.groupBy(own("word").alias("class")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).toPandas()
     size, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
     size[in_class["class"]], kinds[in_class["class"]] = in_class["n"], in_class["v"]
-    cells = count_classes(learnt, lexicon).toPandas()
-    model = LogBilinear(size)
-    model.fit(*np.divmod(cells["cell"].to_numpy(np.int64), CLASSES), cells["n"].to_numpy(np.int64))
+    model, times = LogBilinear(size), count_classes(learnt, lexicon)
+    cells = np.flatnonzero(times)
+    model.fit(*np.divmod(cells, CLASSES), times[cells])
     # What a class's frequency already explains; the model's prediction takes its place.
     explained = np.log10((size + 0.5 * (kinds + 1)) / (total + 0.5 * (distinct + 1))).astype(np.float32)
     sent = context.broadcast((lexicon, model, explained))

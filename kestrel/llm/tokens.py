@@ -12,11 +12,13 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
@@ -25,8 +27,10 @@ _TAIL = ".,;:!?#$%&*"
 #: Texts are encoded in groups of about this many characters.
 GROUP_CHARS = 2_000_000
 #: Units remembered per worker before the memory is emptied, about 200 bytes each.
-REMEMBERED_UNITS = 400_000
-_REMEMBERED_PARTS = 200_000
+REMEMBERED_UNITS = 800_000
+_REMEMBERED_PARTS = 400_000
+#: How byte-level vocabularies split a text.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
@@ -52,6 +56,20 @@ class _Numbers(dict):
         return number
 
 
+def byte_level_encoding(vocabulary: dict[str, int]) -> tiktoken.Encoding:
+    """The same ids from the ``tiktoken`` library, which is several times as fast on short texts.
+
+    Byte-level vocabularies write printable Latin-1 bytes as themselves and the
+    others, in order, as the characters from 256 on.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    byte = {chr(b if b in printable else next(others)): b for b in range(256)}
+    ranks = {bytes(byte[c] for c in token): number for token, number in vocabulary.items() if all(c in byte for c in token)
+             and not token.startswith("<|")}
+    return tiktoken.Encoding("units", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 class Encoder:
     """Encodes texts with a vocabulary in the ``tokenizers`` library's JSON form."""
 
@@ -62,11 +80,12 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         # A byte-level rule leaves each space with the word behind it; the others given here drop white space.
         self._keeps_space = (rules.get("pre_tokenizer") or {}).get("type") == "ByteLevel"
+        self._plain = byte_level_encoding(rules["model"]["vocab"]) if self._keeps_space else None
         self._forget()
 
     def _forget(self) -> None:
         self._numbers = _Numbers()
-        self._parts: dict[str, list[int]] = {}
+        self._parts: dict[str, array] = {}
         self._ids = np.zeros(0, np.uint32)
         self._ends = np.zeros(1, np.int64)
 
@@ -93,8 +112,11 @@ class Encoder:
             self._parts = {}
         spelled = [self._spelled(u) for u in units]
         new = [p for p in dict.fromkeys(chain.from_iterable(spelled)) if p not in self._parts]
+        if self._plain:
+            self._parts.update((p, array("I", self._plain.encode_ordinary(p))) for p in new if "<|" not in p)
+            new = [p for p in new if "<|" in p]  # may name a special token
         for part, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._parts[part] = found.ids
+            self._parts[part] = array("I", found.ids)
         ids = [self._parts[stem] + self._parts[tail] for stem, tail in spelled]
         ends = self._ends[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
         self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
