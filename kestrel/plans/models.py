@@ -120,10 +120,15 @@ def search_specs(trials: int, seed: int = SEED) -> list[ForestSpec]:
     return specs
 
 
+def with_source_labels(feats: DataFrame) -> DataFrame:
+    """The features with the label as delivered: null where it was imputed for the feature table."""
+    return feats.withColumn("fraud_bool", F.col("_source_label"))
+
+
 def evaluate_specs(feats: DataFrame, specs: list[ForestSpec]) -> DataFrame:
-    """Fit all specs in one job, score every row with each, AUC and flag metrics per model."""
-    _, scored = fit_and_score(feats, specs)
-    metrics = classification_metrics(scored, "flagged_anomaly", "fraud_bool", "anomaly_score", ["model_id"])
+    """Fit all specs in one job and score every row with each; AUC and flag metrics over labelled rows."""
+    _, scored = fit_and_score(with_source_labels(feats), specs)
+    metrics = classification_metrics(scored.where("fraud_bool is not null"), "flagged_anomaly", "fraud_bool", "anomaly_score", ["model_id"])
     params = feats.sparkSession.createDataFrame(
         [(s.model_id, s.n_trees, s.subsample, s.contamination, s.feature_share, ",".join(s.features)) for s in specs],
         "model_id string, n_trees int, subsample int, contamination double, feature_share double, inputs string")
@@ -184,7 +189,7 @@ def compare_models(holdout: DataFrame, nodes: DataFrame, champion: str, candidat
 
 def champion_candidate_compare(spark: SparkSession, folder: str) -> DataFrame:
     """Champion (100 trees, 0.011) against candidate (150 trees, 0.012), both fitted on the training split."""
-    feats = holdout_rows(feature_rows(spark, folder))
+    feats = holdout_rows(with_source_labels(feature_rows(spark, folder)))
     train = feats.where(F.col("split") == "train")
     specs = [base_spec("champion"), base_spec("candidate", n_trees=150, contamination=0.012)]
     nodes = fit_forests(train.select("row_id", *MODEL_INPUTS), specs)

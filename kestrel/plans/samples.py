@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.random import uniform
@@ -18,12 +18,11 @@ TEST_SHARE = 0.25
 def seeded_rows(df: DataFrame, key: str, n: int, seed: int = SEED) -> DataFrame:
     """Exactly min(n, rows) rows: the n smallest seeded hashes of the key, ranked 1..n.
 
-    Every row has the same chance, and a larger n gives a superset. Ranks come
-    from range-partitioned running counts, so no single task sees all rows.
+    Every row has the same chance, and a larger n gives a superset. Each task
+    keeps its n smallest, so only the sample itself is ever ranked in one place.
     """
-    keyed = df.select(key, uniform(seed, 0, F.col(key)).alias("_u"), F.lit(1).alias("_one"))
-    ranked = running_sums(keyed, [], ["_u", key], ["_one"])
-    return ranked.where(F.col("cum__one") <= n).select(key, F.col("cum__one").cast("long").alias("sampled_rank"))
+    drawn = df.select(key, uniform(seed, 0, F.col(key)).alias("_u")).orderBy("_u", key).limit(n)
+    return drawn.select(key, F.row_number().over(Window.orderBy("_u", key)).cast("long").alias("sampled_rank"))
 
 
 def seeded_sample(spark: SparkSession, folder: str, n: int = SAMPLE_ROWS, seed: int = SEED) -> DataFrame:

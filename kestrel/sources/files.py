@@ -28,10 +28,11 @@ def read_application_csv(spark: SparkSession, path: str) -> tuple[DataFrame, Dat
     Types are never inferred: each line is parsed against the declared schema
     in permissive mode. A line that does not fit (wrong field count, a value of
     the wrong type) goes to the quarantine with its raw text and a reason; the
-    load itself never fails on a bad line.
+    load itself never fails on a bad line. Only a line that names the declared
+    columns is taken for a header, so a part without one loses nothing.
     """
     schema = T.StructType(APPLICATION_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
-    raw = (spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "PERMISSIVE")
+    raw = (spark.read.schema(schema).options(**CSV_OPTIONS).option("header", "false").option("mode", "PERMISSIVE")
            .option("columnNameOfCorruptRecord", CORRUPT).csv(path))
     # The parse is materialised once (reliable checkpoint), so good rows and the
     # quarantine come from the same pass and the corrupt column can be filtered on.
@@ -41,7 +42,8 @@ def read_application_csv(spark: SparkSession, path: str) -> tuple[DataFrame, Dat
     fields = F.size(F.split(F.col(CORRUPT), ","))
     reason = F.when(fields < len(APPLICATION_COLUMNS), F.lit("too few fields for the declared schema")) \
         .otherwise(F.lit("a value does not parse as its declared type"))
-    bad = raw.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("raw_line"), reason.alias("reason"),
+    header = F.replace(CORRUPT, F.lit('"'), F.lit("")) == ",".join(APPLICATION_COLUMNS)
+    bad = raw.where(F.col(CORRUPT).isNotNull() & ~header).select(F.col(CORRUPT).alias("raw_line"), reason.alias("reason"),
                                                       "source_file")
     return good, bad
 

@@ -59,17 +59,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
-    """True when the table is present; a missing table is a normal state.
+def path_status(spark: SparkSession, path: str) -> str | None:
+    """'file', 'folder' or None when nothing is there.
 
     The lookup goes through the file system the session reads from, so a path
     without a scheme means the same place here as in ``spark.read``.
     """
-    path = table_path(folder, name)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    if not fs.exists(hpath):
+        return None
+    return "folder" if fs.getFileStatus(hpath).isDirectory() else "file"
+
+
+def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
+    """True when the table is present; a missing table is a normal state."""
+    return path_status(spark, table_path(folder, name)) is not None
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
