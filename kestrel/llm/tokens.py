@@ -101,23 +101,29 @@ class Encoder:
         units[0] = (units[0],)  # the only unit without a space before it
         return units
 
-    def _spelled(self, unit) -> tuple[str, str]:
+    def _spelled(self, unit: str) -> tuple[str, str]:
         """The unit's text, cut before closing punctuation that follows a letter."""
-        text = unit[0] if isinstance(unit, tuple) else " " + unit if self._keeps_space else unit
-        stem = text.rstrip(_TAIL)
-        return (stem, text[len(stem):]) if stem and stem[-1].isalpha() else (text, "")
+        stem = unit.rstrip(_TAIL)
+        return (stem, unit[len(stem):]) if stem and stem[-1].isalpha() else (unit, "")
 
-    def _learn(self, units: list) -> None:
+    def _ids_with_space(self, units: list) -> list:
+        """Ids of units of a byte-level vocabulary; those that may name a special token go the slower way."""
+        encode, slow = self._plain.encode_ordinary, self._tokenizer
+        texts = [u[0] if isinstance(u, tuple) else " " + u for u in units]
+        return [slow.encode(t, add_special_tokens=False).ids if "<|" in t else encode(t) for t in texts]
+
+    def _ids_of_parts(self, units: list) -> list:
+        """Ids of units put together from those of words and closing punctuation."""
         if len(self._parts) > _REMEMBERED_PARTS:
             self._parts = {}
         spelled = [self._spelled(u) for u in units]
         new = [p for p in dict.fromkeys(chain.from_iterable(spelled)) if p not in self._parts]
-        if self._plain:
-            self._parts.update((p, array("I", self._plain.encode_ordinary(p))) for p in new if "<|" not in p)
-            new = [p for p in new if "<|" in p]  # may name a special token
         for part, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self._parts[part] = array("I", found.ids)
-        ids = [self._parts[stem] + self._parts[tail] for stem, tail in spelled]
+        return [self._parts[stem] + self._parts[tail] for stem, tail in spelled]
+
+    def _learn(self, units: list) -> None:
+        ids = self._ids_with_space(units) if self._plain else self._ids_of_parts(units)
         ends = self._ends[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
         self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
         self._ends = np.concatenate([self._ends, ends])
