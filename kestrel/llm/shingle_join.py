@@ -144,13 +144,17 @@ def frequent_counters(described: DataFrame, counters: int) -> np.ndarray:
 
 
 def prefixes(docs: DataFrame, words: int, percent: int, frequent: np.ndarray, counters: int) -> DataFrame:
-    """(shingle, key) of the shingles each set is looked up by; equal sets once a task."""
+    """(shingle, key, n, most) of the shingles each set is looked up by; equal sets once a task.
+
+    n is the set's size. ``most`` is the largest partner for which this can be
+    the first shared shingle: what follows it must suffice for the overlap.
+    """
     sets, sent = _sets_of(docs, words), docs.sparkSession.sparkContext.broadcast(frequent)
 
     def looked_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, seen = np.unpackbits(sent.value).astype(bool), set()
         for _, found in sets(batches):
-            shingles, keys = [], []
+            shingles, keys, sizes, most = [], [], [], []
             for s in found:
                 if len(s) and (key := _set_key(s)) not in seen:
                     seen.add(key)
@@ -159,10 +163,24 @@ def prefixes(docs: DataFrame, words: int, percent: int, frequent: np.ndarray, co
                     rare = s[~hot][:length]
                     shingles += [rare, s[hot][:length - len(rare)]]
                     keys.append(np.full(length, key))
+                    sizes.append(np.full(length, len(s), np.int32))
+                    most.append(((len(s) - np.arange(length)) * (100 + percent) // percent - len(s)).astype(np.int32))
             if keys:
-                yield _batch("shingle key", np.concatenate(shingles).view(np.int64), np.concatenate(keys))
+                yield _batch("shingle key n most", np.concatenate(shingles).view(np.int64), np.concatenate(keys),
+                             np.concatenate(sizes), np.concatenate(most))
+
+    return docs.mapInArrow(looked_up, "shingle long, key long, n int, most int")
+
 
-    return docs.mapInArrow(looked_up, "shingle long, key long")
+def with_partners(looked_up: DataFrame, percent: int) -> DataFrame:
+    """(shingle, key) of rows for which another set of a possible size has the same shingle."""
+    by_size = "over (partition by shingle order by n, key"
+    return looked_up \
+        .withColumn("smaller", F.expr(f"lag(n) {by_size})")).withColumn("larger", F.expr(f"lead(n) {by_size})")) \
+        .withColumn("smallest", F.expr(f"min(n) {by_size} rows between unbounded preceding and 1 preceding)")) \
+        .withColumn("reach", F.expr(f"max(most) {by_size} rows between unbounded preceding and 1 preceding)")) \
+        .where(f"larger <= most or (100L * smaller >= {percent}L * n and smallest <= most and reach >= n)") \
+        .select("shingle", "key")
 
 
 def _candidates(percent: int):
@@ -225,8 +243,7 @@ def jaccard_components(docs: DataFrame, words: int, percent: int, id_col: str =
 
     known = described.where("chunk is null")
     sets = known.where("n > 0").groupBy("key").agg(F.first("n").alias("n"), F.first("data").alias("data"))
-    shared = prefixes(texts, words, percent, frequent, counters) \
-        .withColumn("many", F.expr("count(*) over (partition by shingle)")).where("many > 1").drop("many")
+    shared = with_partners(prefixes(texts, words, percent, frequent, counters), percent)
     looked_up = shared.join(sets, "key")
     bucket = F.pmod(F.xxhash64("shingle"), F.lit(max(1, chars // 2_000_000))).alias("bucket")
     links = looked_up.groupBy(bucket).applyInPandas(_candidates(percent), "a long, b long")

@@ -86,6 +86,18 @@ def test_shingle_groups_equal_brute_force(spark, words, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), want[i]) for i, s in enumerate(sets)}
 
 
+def test_sets_that_overlap_by_just_the_threshold_are_linked(spark):
+    rows = []
+    for k in range(40):
+        word = [f"w{k}x{i}" for i in range(100)]
+        rows += [(10 * k, " ".join(word)), (10 * k + 1, " ".join(word[20:])), (10 * k + 2, " ".join(word[:79]))]
+        # 80 of 100 shared between sets of equal size
+        rows += [(10 * k + 3, " ".join(f"v{w}" for w in word[:90])), (10 * k + 4, " ".join(f"v{w}" for w in word[10:]))]
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_components(
+        spark.createDataFrame(rows, "doc_id long, text string"), words=1, percent=80).collect()}
+    assert found == {i: i - {1: 1, 4: 1}.get(i % 10, 0) for i, _ in rows}
+
+
 def test_vector_groups_and_link_counts_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(30, 16))
