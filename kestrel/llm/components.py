@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.session import materialize
@@ -31,21 +31,30 @@ def connected_components(links: DataFrame) -> DataFrame:
         .unionByName(edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
 
 
-def block_pairs(members: DataFrame, size: str, at_most: int) -> DataFrame:
-    """Every member once for each pair of blocks its own block is in.
+def pair_blocks(rows: DataFrame, blocks: Column) -> DataFrame:
+    """Every row once for each pair of blocks its own block is in.
 
-    ``members`` holds id, component and a ``size``; a block of a component takes
-    members until their sizes reach ``at_most``. Grouping the result by
-    component, i and j brings any two members together in a bounded group.
-    Adds i, j (i <= j) and block.
+    ``blocks`` says into how many blocks the row's group is dealt, by a hash of
+    ``id``. Grouping the result by group, i and j brings any two members of a
+    group together, two blocks at a time. Adds i, j (i <= j) and block.
     """
-    block = F.floor(F.expr(f"sum({size}) over (partition by component order by id) - {size}") / at_most).cast("int")
-    numbered = members.withColumn("block", block) \
-        .withColumn("last", F.expr("max(block) over (partition by component)"))
-    return numbered.withColumn("other", F.explode(F.sequence(F.lit(0), "last"))).drop("last") \
+    block = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    return rows.withColumn("block", block) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int")))) \
         .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")).drop("other")
 
 
+def component_blocks(members: DataFrame, size: str, at_most: int) -> DataFrame:
+    """The block pairs of each component, with blocks of about ``at_most`` in size.
+
+    ``members`` holds id, component and a ``size``. Only sizes are summed per
+    component, so none of its members have to meet before they are dealt out.
+    """
+    many = members.groupBy("component").agg(F.ceil(F.sum(size) / at_most).alias("blocks")).where("blocks > 1")
+    dealt = members.join(many, "component", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    return pair_blocks(dealt, F.col("blocks")).drop("blocks")
+
+
 class Groups:
     """Groups of 0 .. n - 1; a group is named after its smallest member."""
 

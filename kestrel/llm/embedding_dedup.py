@@ -3,8 +3,9 @@
 Each tree halves the vectors again and again at the middle of a random
 direction; those close to the border go to both sides, so that neighbours are
 rarely parted, and hardly ever in all trees. Vectors that share a leaf are
-compared exactly. Leaves pass on only who is connected, not every pair, and the
-connected components of that are the groups.
+compared exactly, a large leaf in pairs of blocks. Leaves pass on only who is
+connected, not every pair, and the connected components of that are the groups.
+Equal vectors pass through the trees as one that counts for all of them.
 
 All links lie within components. So links are counted by comparing each
 component's members once more, block against block: a group that holds a third
@@ -22,6 +23,7 @@ rows; other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import md5
 
 import numpy as np
 import pandas as pd
@@ -29,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.components import Groups, block_pairs, connected_components
+from kestrel.llm.components import Groups, component_blocks, connected_components, pair_blocks
 from kestrel.session import materialize
 
 TREES = 8
@@ -39,6 +41,8 @@ SAMPLE_VECTORS = 20_000
 #: Share of a node's vectors that goes to both sides.
 SPILL = 0.1
 _BLOCK_VECTORS = 2000
+#: Vectors a leaf may hold on average before it is compared in blocks.
+_LEAF_AT_MOST = 4000
 
 
 class Tree:
@@ -92,12 +96,12 @@ def _link_counts(threshold: float):
     """Links of each vector within a pair of blocks of its component."""
     def counted(pair: pd.DataFrame) -> pd.DataFrame:
         x, same = _unit(pair["vector"]), pair["i"].iloc[0] == pair["j"].iloc[0]
-        block, n = pair["block"].to_numpy(), np.zeros(len(pair), np.int64)
+        block, copies, n = pair["block"].to_numpy(), pair["copies"].to_numpy(), np.zeros(len(pair), np.int64)
         for start in range(0, len(x), _BLOCK_VECTORS):
             near = x[start:start + _BLOCK_VECTORS] @ x.T >= threshold
             if not same:
                 near &= block[start:start + _BLOCK_VECTORS, None] != block
-            n[start:start + _BLOCK_VECTORS] = near.sum(axis=1)
+            n[start:start + _BLOCK_VECTORS] = near @ copies
         return pd.DataFrame({"id": pair["id"], "n": n - same})
 
     return counted
@@ -109,10 +113,12 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, trees: in
     spark = vectors.sparkSession
     given = materialize(vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("given"))
                         .where("id is not null").dropDuplicates(["id"]))
-    usable = materialize(given.mapInArrow(_usable, "id long, vector binary"))
+    usable = materialize(given.mapInArrow(_usable, "id long, vector binary, digest binary"))
+    equal = materialize(usable.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")))
+    distinct = materialize(usable.join(equal, F.col("id") == F.col("first")).select("id", "vector", "copies"))
     links = None
-    for length, n in usable.groupBy(F.length("vector")).count().collect():
-        same = usable.where(F.length("vector") == length)
+    for length, n in distinct.groupBy(F.length("vector")).count().collect():
+        same = distinct.where(F.length("vector") == length).select("id", "vector")
         sample = _unit(same.orderBy(F.xxhash64("id")).limit(SAMPLE_VECTORS).toPandas()["vector"])
         depth = max(0, int(np.ceil(np.log2(n / leaf)))) if n > leaf else 0
         depth = min(depth, int(np.log2(len(sample))))
@@ -130,18 +136,22 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, trees: in
                             [pa.array(np.full(len(rows), number, np.int32)), pa.array(nodes),
                              *(c.take(pa.array(rows)) for c in part.columns)], names=["tree", "leaf", "id", "vector"])
 
-        found = same.mapInArrow(planted, "tree int, leaf long, id long, vector binary") \
-            .groupBy("tree", "leaf").applyInPandas(_connected(threshold), "a long, b long")
+        blocks = max(1, int(np.ceil(n * ((1 + SPILL) / 2) ** depth / _LEAF_AT_MOST)))
+        found = pair_blocks(same.mapInArrow(planted, "tree int, leaf long, id long, vector binary"), F.lit(blocks)) \
+            .groupBy("tree", "leaf", "i", "j").applyInPandas(_connected(threshold), "a long, b long")
         links = found if links is None else links.unionByName(found)
     if links is None:
         return given.select(F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"),
                             F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     groups = materialize(connected_components(links))
-    members = block_pairs(groups.withColumn("one", F.lit(1)), "one", _BLOCK_VECTORS).join(usable, "id")
+    members = component_blocks(groups.withColumn("one", F.lit(1)), "one", _BLOCK_VECTORS).join(distinct, "id")
     counts = members.groupBy("component", "i", "j").applyInPandas(_link_counts(threshold), "id long, n long") \
         .groupBy("id").agg(F.sum("n").alias("n"))
+    found = equal.withColumnRenamed("first", "id").join(groups, "id", "left").join(counts, "id", "left").select(
+        "digest", F.coalesce("n", F.col("copies") - 1).alias("n"), F.coalesce("component", "id").alias("component"))
+    of_vector = usable.select("id", "digest").join(found, "digest").drop("digest")
     component = F.coalesce("component", "id")
-    return given.select("id").join(groups, "id", "left").join(counts, "id", "left").select(
+    return given.select("id").join(of_vector, "id", "left").select(
         F.col("id").alias("vec_id"), F.coalesce("n", F.lit(0)).alias("n_links"), component.alias("component_id"),
         (F.col("id") == component).alias("kept"))
 
@@ -151,5 +161,7 @@ def _usable(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept = [(i, x.tobytes()) for i, v in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
                 if v and None not in v and np.isfinite(x := np.array(v, np.float64)).all() and x.any()]
-        yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in kept], pa.int64()), pa.array([k[1] for k in kept], pa.binary())],
-                                         names=["id", "vector"])
+        ids, data = [k[0] for k in kept], [k[1] for k in kept]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids, pa.int64()), pa.array(data, pa.binary()), pa.array([md5(d).digest() for d in data], pa.binary())],
+            names=["id", "vector", "digest"])

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from kestrel.llm.components import Groups, block_pairs, connected_components
+from kestrel.llm.components import Groups, component_blocks, connected_components, pair_blocks
 from kestrel.llm.tokens import text_groups
 from kestrel.session import materialize
 
@@ -45,6 +45,8 @@ FREQUENT = 64
 _CHUNK = 1 << 16
 _SKETCH_BITS = 1024
 _BLOCK_SHINGLES = 1_000_000
+#: Shingles whose sketches are compared with those of another block; a small set counts as half its sketch's bits.
+_SKETCHED_SHINGLES = 4_000_000
 
 
 def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
@@ -172,15 +174,24 @@ def prefixes(docs: DataFrame, words: int, percent: int, frequent: np.ndarray, co
     return docs.mapInArrow(looked_up, "shingle long, key long, n int, most int")
 
 
-def with_partners(looked_up: DataFrame, percent: int) -> DataFrame:
-    """(shingle, key) of rows for which another set of a possible size has the same shingle."""
+def with_partners(looked_up: DataFrame, percent: int, at_most: int = _SKETCHED_SHINGLES) -> DataFrame:
+    """(shingle, key) of rows for which another set of a possible size has the same shingle.
+
+    Where the sets that share a shingle are too many for one task, each pair of
+    blocks of them gets a name of its own in place of the shingle.
+    """
     by_size = "over (partition by shingle order by n, key"
-    return looked_up \
+    sized = F.expr(f"sum(greatest(n, {_SKETCH_BITS // 2})) over (partition by shingle)")
+    shared = looked_up \
         .withColumn("smaller", F.expr(f"lag(n) {by_size})")).withColumn("larger", F.expr(f"lead(n) {by_size})")) \
         .withColumn("smallest", F.expr(f"min(n) {by_size} rows between unbounded preceding and 1 preceding)")) \
         .withColumn("reach", F.expr(f"max(most) {by_size} rows between unbounded preceding and 1 preceding)")) \
+        .withColumn("blocks", F.ceil(sized / at_most)) \
         .where(f"larger <= most or (100L * smaller >= {percent}L * n and smallest <= most and reach >= n)") \
-        .select("shingle", "key")
+        .select("shingle", F.col("key").alias("id"), "blocks")
+    return pair_blocks(shared, F.col("blocks")).select(
+        F.when(F.col("blocks") == 1, F.col("shingle")).otherwise(F.xxhash64("shingle", "i", "j")).alias("shingle"),
+        F.col("id").alias("key"))
 
 
 def _candidates(percent: int):
@@ -252,7 +263,7 @@ def jaccard_components(docs: DataFrame, words: int, percent: int, id_col: str =
     wanted = known.join(candidates, known["key"] == candidates["id"], "left_semi").groupBy("key").agg(F.min("id").alias("id"))
     chosen = _whole_sets(texts.join(wanted, "id").select("id", "text", "key"), words)
     sized = candidates.join(sets.select(F.col("key").alias("id"), "n"), "id")
-    pairs = block_pairs(sized, "n", _BLOCK_SHINGLES).join(chosen, "id")
+    pairs = component_blocks(sized, "n", _BLOCK_SHINGLES).join(chosen, "id")
     verified = connected_components(
         pairs.groupBy("component", "i", "j").applyInPandas(_verified(percent), "a long, b long"))
 

@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+from kestrel.llm import embedding_dedup, shingle_join
 from kestrel.llm.embedding_dedup import near_duplicate_vectors
 from kestrel.llm.exact_dedup import _words, exact_dedup, find_slots, keep_first, perfect_hash
 from kestrel.llm.shingle_join import jaccard_components
@@ -64,8 +65,11 @@ def test_empty_tables_give_no_rows(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
-@pytest.mark.parametrize(("words", "percent"), [(4, 85), (5, 80)])
-def test_shingle_groups_equal_brute_force(spark, words, percent):
+@pytest.mark.parametrize(("words", "percent", "block"), [(4, 85, None), (5, 80, None), (4, 85, 3000)])
+def test_shingle_groups_equal_brute_force(spark, words, percent, block, monkeypatch):
+    if block:  # groups are compared in many small blocks
+        monkeypatch.setattr(shingle_join.with_partners, "__defaults__", (block,))
+        monkeypatch.setattr(shingle_join, "_BLOCK_SHINGLES", block)
     rng = random.Random(2)
     vocabulary = [f"w{i}" for i in range(300)]
     bases = [[rng.choice(vocabulary) for _ in range(rng.choice([3, 8, 40, 200]))] for _ in range(12)]
@@ -98,10 +102,16 @@ def test_sets_that_overlap_by_just_the_threshold_are_linked(spark):
     assert found == {i: i - {1: 1, 4: 1}.get(i % 10, 0) for i, _ in rows}
 
 
-def test_vector_groups_and_link_counts_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [None, 7])
+def test_vector_groups_and_link_counts_equal_brute_force(spark, block, monkeypatch):
+    if block:  # leaves and groups are compared in many small blocks
+        monkeypatch.setattr(embedding_dedup, "_LEAF_AT_MOST", block)
+        monkeypatch.setattr(embedding_dedup, "_BLOCK_VECTORS", 3 * block)
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(30, 16))
     x = centres[rng.integers(0, 30, 400)] + rng.normal(size=(400, 16)) * rng.choice([0.02, 0.1, 0.25], 400)[:, None]
+    x[300:350] = x[7]  # many equal vectors
+    x[350:353] = 50 * rng.normal(size=16)  # equal vectors near no other
     rows = [(i, [float(v) for v in row], "c") for i, row in enumerate(x)]
     rows += [(900, None, "c"), (901, [0.0] * 16, "c"), (902, [float("nan")] * 16, "c"), (903, [1.0, None], "c"), (0, rows[0][1], "c")]
     got = {r.vec_id: r for r in near_duplicate_vectors(
