@@ -1,9 +1,10 @@
 """Isolation forest stored and scored as a table of tree nodes.
 
-Fit: every tree draws its subsample by seeded hashes of (seed, tree, row_id),
-so the model does not depend on partitioning. Rows are hashed into tree slots
-(about psi plus a margin per tree) and each (model, tree) group fits in
-pandas: at most a few hundred rows per group, whatever the table size.
+Fit: every tree draws its subsample from (seed, model, tree) and row hashes
+alone, so a model depends neither on partitioning nor on what else is fitted
+in the same call. Rows are hashed into about as many cells as there are rows,
+each tree picks cells of its own, and each (model, tree) group fits in pandas:
+at most a few hundred rows per group, whatever the table size.
 
 Nodes are numbered heap-style (root 0, children 2i+1 and 2i+2; a value goes
 left iff it is <= the threshold), so the node table alone defines the tree.
@@ -98,46 +99,27 @@ def fit_nodes(df: DataFrame, specs: Sequence[ForestSpec], key: str = "row_id") -
     ``df`` holds ``key`` and every feature named by the specs. Returns rows of
     NODE_SCHEMA (without offsets).
 
-    Candidate rows are spread over all trees of all forests by hashing: with
-    N rows and S = trees x (psi + margin) slots, a row is kept with
-    probability min(1, S/N) and joins k = ceil(S/N) consecutive trees from a
-    hashed start. Every tree then receives about psi + margin candidates and
-    takes the psi with the smallest per-tree hash: a uniform sample without
-    replacement, and at most a few hundred rows per group for any N.
+    Every tree looks at the rows of enough random cells to hold psi rows with
+    a margin of eight standard deviations and takes the psi of them with the
+    smallest per-tree hash: a sample without replacement that is independent
+    of every other tree's. Where the table is that small, it looks at all rows.
     """
     specs = list(specs)
     spark = df.sparkSession
     n_rows = df.count()
     if n_rows == 0:
         raise ValueError("cannot fit a forest on an empty table")
-    seed = specs[0].seed
     all_features = sorted({f for s in specs for f in s.features})
-    psi_max = max(min(s.subsample, n_rows) for s in specs)
-    tree_rows = [(g, s.model_id, t) for g, (s, t) in enumerate((s, t) for s in specs for t in range(s.n_trees))]
+    cells = 1 << (n_rows - 1).bit_length()
+    tree_rows = [(s.seed, s.model_id, t, *_picked_cells(s, t, n_rows, cells)) for s in specs for t in range(s.n_trees)]
     n_trees = len(tree_rows)
-    trees = spark.createDataFrame(tree_rows, "_g int, model_id string, tree_id int")
-    key_col = F.col(key)
-    margin = 8.0
-    while True:
-        per_tree = psi_max + margin * math.sqrt(psi_max) + 16.0
-        slots = n_trees * per_tree
-        share = min(1.0, slots / n_rows)
-        k = min(n_trees, max(1, int(math.ceil(slots / n_rows))))
-        base = F.floor(uniform(seed, 0, key_col) * n_trees).cast("int")
-        kept = df.select(key_col.alias("_key"), *all_features, base.alias("_b"))
-        if share < 1.0:
-            kept = kept.where(uniform(seed, 1, key_col) < share)
-        slotted = kept.select("*", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_j")) \
-            .withColumn("_g", F.pmod(F.col("_b") + F.col("_j"), F.lit(n_trees))) \
-            .join(F.broadcast(trees), "_g", "inner")
-        smallest = slotted.groupBy("model_id", "tree_id").count().agg(F.min("count").alias("m")).first()["m"]
-        if smallest is not None and smallest >= psi_max or k >= n_trees:
-            break
-        margin *= 2
-
+    # An odd step visits every cell once before it returns to the first.
+    picked = spark.createDataFrame(tree_rows, "_seed long, model_id string, tree_id int, _start long, _step long, _n int") \
+        .withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_n") - 1))) \
+        .select("_seed", "model_id", "tree_id", F.pmod(F.col("_start") + F.col("_i") * F.col("_step"), F.lit(cells)).alias("_cell"))
+    rows = df.select(F.col(key).alias("_key"), *all_features, F.pmod(F.xxhash64(key), F.lit(cells)).alias("_cell"))
     configs = {s.model_id: s for s in specs}
-    candidates = slotted.withColumn(
-        "_u", uniform(seed, 2, F.col("tree_id"), F.col("_key"), F.xxhash64(F.col("model_id"))))
+    candidates = rows.join(picked, "_cell").withColumn("_u", F.xxhash64("_seed", "model_id", "tree_id", "_key"))
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         model_id = str(pdf["model_id"].iloc[0])
@@ -169,6 +151,14 @@ def fit_nodes(df: DataFrame, specs: Sequence[ForestSpec], key: str = "row_id") -
     return spread.groupBy("model_id", "tree_id").applyInPandas(fit, NODE_SCHEMA)
 
 
+def _picked_cells(spec: ForestSpec, tree_id: int, n_rows: int, cells: int) -> tuple[int, int, int]:
+    """First cell, step and number of the cells a tree takes its rows from."""
+    psi = min(spec.subsample, n_rows)
+    wanted = psi + 8.0 * math.sqrt(psi) + 64.0
+    rng = np.random.default_rng([spec.seed, hash_text(spec.model_id), tree_id, 1])
+    return int(rng.integers(cells)), 2 * int(rng.integers(max(cells // 2, 1))) + 1, min(cells, math.ceil(wanted * cells / n_rows))
+
+
 def hash_text(text: str) -> int:
     """Stable 32-bit hash of a text (Python's own string hash is salted per process)."""
     import zlib

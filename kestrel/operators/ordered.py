@@ -22,9 +22,6 @@ from pyspark.sql import types as T
 
 from kestrel.session import checkpoint_dir
 
-# A partition-offset table larger than this is not broadcast.
-_OFFSET_BROADCAST_ROWS = 200_000
-
 
 def _partition_count(df: DataFrame, requested: int | None) -> int:
     if requested:
@@ -86,9 +83,6 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     offsets = part_totals.select(
         "_part", *keys,
         *[F.coalesce(F.sum(f"_tot_{v}").over(before), F.lit(0.0)).alias(f"_off_{v}") for v in values])
-    n_offsets = offsets.count()
-    if n_offsets <= _OFFSET_BROADCAST_ROWS:
-        offsets = F.broadcast(offsets)
     joined = local.join(offsets, on=["_part", *keys], how="left")
     return joined.select(
         *[c for c in df.columns],
@@ -130,7 +124,9 @@ def percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[
     join_cond = lo_hit | hi_hit
     for c in cond:
         join_cond = c & join_cond
-    hits = cum.alias("c").join(F.broadcast(targets.alias("t")), join_cond, "inner").select(
+    if not keys:  # one row per percentile
+        targets = F.broadcast(targets)
+    hits = cum.alias("c").join(targets.alias("t"), join_cond, "inner").select(
         *[F.col(f"t.{k}").alias(k) for k in keys], F.col("t.p").alias("p"),
         F.col("t._frac").alias("_frac"),
         F.when(lo_hit, F.col("c._v")).alias("_vlo"), F.when(hi_hit, F.col("c._v")).alias("_vhi"))
@@ -224,25 +220,3 @@ def kolmogorov_pvalue(d: F.Column, n1: F.Column, n2: F.Column) -> F.Column:
     q = F.aggregate(F.sequence(F.lit(1), F.lit(100)), F.lit(0.0).cast("double"),
                     lambda acc, k: acc + F.pow(F.lit(-1.0), k - 1) * F.exp(-2.0 * k * k * t * t))
     return F.when(t < 0.2, F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), 2.0 * q)))
-
-
-def histogram_counts(values: DataFrame, edges: DataFrame, keys: Sequence[str], value: str,
-                     edges_col: str = "edges", drop_outside: bool = True) -> DataFrame:
-    """Counts per bin of ``value`` on per-group sorted ``edges`` arrays.
-
-    Bins are [e_i, e_i+1) with the last one closed. With ``drop_outside`` values
-    beyond the outer edges are not counted. ``edges`` holds one small row per
-    key group. Returns keys, bin, n.
-    """
-    keys = list(keys)
-    joined = values.join(F.broadcast(edges), keys, "inner") if keys else values.crossJoin(F.broadcast(edges))
-    v = F.col(value)
-    e = F.col(edges_col)
-    n_edges = F.size(e)
-    below = F.size(F.filter(e, lambda x: x <= v))
-    bin_idx = F.when(v == F.element_at(e, -1), n_edges - 2).otherwise(below - 1)
-    inside = (v >= F.element_at(e, 1)) & (v <= F.element_at(e, -1))
-    kept = joined.where(v.isNotNull() & ~F.isnan(v))
-    if drop_outside:
-        kept = kept.where(inside)
-    return kept.groupBy(*keys, bin_idx.alias("bin")).agg(F.count(F.lit(1)).alias("n"))

@@ -79,12 +79,6 @@ def pre_ingestion_gate(spark: SparkSession, folder: str) -> DataFrame:
     return pre_ingestion_report(applications(spark, folder))
 
 
-def gate_verdict(report: DataFrame) -> DataFrame:
-    """FAIL iff any report row FAILs."""
-    return report.agg(F.sum(F.when(F.col("status") == "FAIL", 1).otherwise(0)).cast("long").alias("n_fail")) \
-        .select("n_fail", F.when(F.col("n_fail") > 0, "FAIL").otherwise("PASS").alias("verdict"))
-
-
 FEATURE_GATE_COLUMNS = ["check", "column_name", "n_rows", "n_bad", "rate", "status"]
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators.explain import shapley_values
-from kestrel.operators.forest import ForestSpec, collect_models, fit_forests, raw_scores
+from kestrel.operators.forest import ForestSpec, _picked_cells, collect_models, fit_forests, fit_nodes, raw_scores
 
 FEATURES = ["a", "b", "c"]
 
@@ -49,6 +49,28 @@ def test_same_seed_same_nodes_under_any_partitioning(planted, nodes):
     assert np.allclose(a["offset"], b["offset"])
 
 
+def test_a_model_is_the_same_alone_and_beside_others(planted, nodes):
+    specs = [ForestSpec("other", n_trees=30, subsample=256, contamination=0.02, features=FEATURES[:2]),
+             ForestSpec("m", n_trees=50, subsample=128, contamination=0.01, features=FEATURES)]
+    key = ["tree_id", "node_id"]
+    together = fit_nodes(planted, specs).where("model_id = 'm'").toPandas().sort_values(key, ignore_index=True)
+    alone = nodes.sort_values(key, ignore_index=True)
+    assert together[[*key, "feature", "size"]].equals(alone[[*key, "feature", "size"]])
+    assert np.allclose(together["threshold"].fillna(0), alone["threshold"].fillna(0))
+
+
+def test_trees_draw_their_rows_independently():
+    spec, rows, cells = ForestSpec("m", subsample=256, features=FEATURES), 50_000, 1 << 16
+    picks = []
+    for tree in range(60):
+        first, step, n = _picked_cells(spec, tree, rows, cells)
+        picks.append({(first + i * step) % cells for i in range(n)})
+        assert len(picks[-1]) == n
+    shared = [len(a & b) for i, a in enumerate(picks) for b in picks[:i]]
+    expected = len(picks[0]) ** 2 / cells
+    assert abs(np.mean(shared) - expected) < 0.5 * expected
+
+
 def test_planted_outliers_score_higher_and_flag_share_holds(spark, planted, nodes):
     forest = collect_models(spark.createDataFrame(nodes))["m"]
     scored = raw_scores(planted, forest, FEATURES).withColumn("flag", (F.col("s") > forest.offset).cast("int"))
