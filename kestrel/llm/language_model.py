@@ -172,6 +172,24 @@ def _pairs(counts: Counter[bytes]) -> pa.RecordBatch:
                                       names=["word", "n"])
 
 
+def frequent_words(counts: DataFrame, at_most: int) -> list[tuple[bytes, int]]:
+    """The most frequent words of (word, n) rows, in order; none of a band of counts that would exceed ``at_most``.
+
+    Only the sizes of a few hundred bands and the words themselves are fetched.
+    """
+    band = F.floor(F.log2("n") * 16)
+    lowest, left = None, at_most
+    for row in counts.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("band")).collect():
+        left -= row["words"]
+        if left < 0:
+            break
+        lowest = row["band"]
+    if lowest is None:
+        return []
+    found = counts.where(band >= lowest).select("word", "n").toArrow()
+    return sorted(zip(found["word"].to_pylist(), found["n"].to_pylist()), key=lambda w: (-w[1], w[0]))
+
+
 def count_classes(training: DataFrame, lexicon: Lexicon) -> np.ndarray:
     """How often each class follows each two classes, over whole texts (classes x classes x classes).
 
@@ -229,8 +247,7 @@ def score_texts(docs: DataFrame, training: F.Column, id_col: str = "doc_id", tex
     learnt = rows.where("not held_out").select("id", "text")
     counts = materialize(count_words(learnt))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = counts.orderBy(F.desc("n"), "word").limit(sent_words).toPandas()
-    lexicon = Lexicon([(bytes(w), int(n)) for w, n in zip(frequent["word"], frequent["n"])])
+    lexicon = Lexicon(frequent_words(counts, sent_words))
 
     @F.pandas_udf("int")
     def own(words: pd.Series) -> pd.Series:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.llm.language import UNDETERMINED, LanguageModel, fit_language_model, identify_language
-from kestrel.llm.language_model import score_texts
+from kestrel.llm.language_model import frequent_words, score_texts
 from kestrel.llm.toxicity import BoostedTrees, fit_toxicity_model, isotonic, score_toxicity
 
 # Words for invented texts in two made-up languages.
@@ -93,3 +93,9 @@ def test_text_scores_rest_on_exact_counts_and_beat_them(spark):
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in own))
     held = got[got["held_out"] & (got["doc_id"] < 900)]
     assert len(got) == len(rows) and held["score"].sum() > held["base_score"].sum() * 0.95
+
+
+def test_frequent_words_fill_the_limit_by_whole_bands(spark):
+    counts = spark.createDataFrame([(w.encode(), n) for w, n in [("a", 9), ("c", 5), ("b", 5), ("d", 1), ("e", 1)]], "word binary, n long")
+    found = {limit: [w.decode() for w, _ in frequent_words(counts, limit)] for limit in (0, 2, 4, 5)}
+    assert found == {0: [], 2: ["a"], 4: ["a", "b", "c"], 5: ["a", "b", "c", "d", "e"]}
