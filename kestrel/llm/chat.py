@@ -6,7 +6,9 @@ so every text can be restored exactly and none can pose as a turn.
 
 A window starts with the conversation's system turn and the latest turns that
 fit the history budget, then takes new turns while the running token sum stays
-within the window's budget; windows begin and end with whole turns. Only
+within the window's budget; windows begin and end with whole turns. A turn's
+tokens are those of a public vocabulary for its text as written, marks included,
+so the sum is the window's true length. Only
 assistant texts that are new in a window carry loss, so each is learnt once.
 
 Conversations are dealt out by id and read in turn order as a stream: a task
@@ -29,6 +31,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.llm.tokens import Encoder, shared_encoder, text_groups
+
 WINDOW_TOKENS = 1024
 HISTORY_TOKENS = 128
 _END = " </turn>\n"
@@ -48,9 +52,14 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1", text)
 
 
-def count_tokens(text: str) -> int:
-    """Words and the turn's marks; a stand-in that needs no vocabulary."""
-    return len(text.split()) + 4
+@dataclass
+class Turn:
+    """A turn as written: its opening mark, its text and the tokens of both with the closing mark."""
+
+    role: str
+    head: str
+    body: str
+    tokens: int = 0
 
 
 @dataclass
@@ -60,47 +69,59 @@ class Window:
     budget: int
     history: int
     number: int = 0
-    system: tuple[str, str, int] | None = None
-    turns: list[tuple[str, str, int]] = field(default_factory=list)
+    system: Turn | None = None
+    turns: list[Turn] = field(default_factory=list)
     repeated: int = 0
     tokens: int = 0
 
-    def add(self, role: str, text: str) -> dict | None:
+    def add(self, turn: Turn) -> dict | None:
         """Take a turn; returns the window that it closed, if any."""
-        turn, closed = (role, text, count_tokens(text)), None
-        if self.tokens + turn[2] > self.budget and len(self.turns) > self.repeated:
+        closed = None
+        if self.tokens + turn.tokens > self.budget and len(self.turns) > self.repeated:
             closed = self.close()
-            self._repeat(self.budget - turn[2])
-        if role == "system" and self.system is None:
+            self._repeat(self.budget - turn.tokens)
+        if turn.role == "system" and self.system is None:
             self.system = turn
         self.turns.append(turn)
-        self.tokens += turn[2]
+        self.tokens += turn.tokens
         return closed
 
     def _repeat(self, room: int) -> None:
         """Begin the next window with the system turn and what fits of the latest turns."""
         kept, sums = [], 0
-        head = [self.system] if self.system and self.system[2] <= room else []
-        room = min(self.history, room - sum(t[2] for t in head))
+        head = [self.system] if self.system and self.system.tokens <= room else []
+        room = min(self.history, room - sum(t.tokens for t in head))
         for turn in reversed(self.turns):
-            sums += turn[2]
+            sums += turn.tokens
             if sums > room or turn is self.system:
                 break
             kept.append(turn)
         self.turns = head + kept[::-1]
-        self.repeated, self.tokens, self.number = len(self.turns), sum(t[2] for t in self.turns), self.number + 1
+        self.repeated, self.tokens, self.number = len(self.turns), sum(t.tokens for t in self.turns), self.number + 1
 
     def close(self) -> dict:
         text, loss, at = [], [], 0
-        for i, (role, said, _) in enumerate(self.turns):
-            head, body = "### " + escape(role).replace(":", "\\:") + ": ", escape(said)
-            if role == "assistant" and i >= self.repeated:
-                loss.append({"start": at + len(head), "end": at + len(head) + len(body)})
-            text += [head, body, _END]
-            at += len(head) + len(body) + len(_END)
+        for i, turn in enumerate(self.turns):
+            start = at + len(turn.head)
+            at = start + len(turn.body)
+            if turn.role == "assistant" and i >= self.repeated:
+                loss.append({"start": start, "end": at})
+            text += [turn.head, turn.body, _END]
+            at += len(_END)
         return {"window": self.number, "n_repeated": self.repeated, "text": "".join(text), "loss": loss}
 
 
+def _turns(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[int | None, Turn]]:
+    """Conversation id and turn of each (id, turn, role, text) row, encoded in groups of bounded size."""
+    parts = (batch.slice(start, 512) for batch in batches for start in range(0, batch.num_rows, 512))
+    for rows, texts in text_groups(parts, text_at=3):
+        turns = [Turn(role, "### " + escape(role).replace(":", "\\:") + ": ", escape(text))
+                 for role, text in zip(rows.column(2).to_pylist(), texts)]
+        for id_, turn, ids in zip(rows.column(0).to_pylist(), turns, encoder.encode([t.head + t.body + _END for t in turns])):
+            turn.tokens = len(ids)
+            yield id_, turn
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, batch.num_rows, 512):
@@ -118,21 +139,25 @@ def _emit(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(held, schema)
 
 
-def format_conversations(turns: DataFrame, budget: int = WINDOW_TOKENS, history: int = HISTORY_TOKENS,
+def format_conversations(turns: DataFrame, vocabulary: str, budget: int = WINDOW_TOKENS, history: int = HISTORY_TOKENS,
                          id_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
                          text_col: str = "text") -> DataFrame:
-    """One row per window: conv_id, window, n_repeated, text, loss (spans of code points)."""
+    """One row per window: conv_id, window, n_repeated, text, loss (spans of code points).
+
+    ``vocabulary`` is the content of the vocabulary file whose tokens the budgets count.
+    """
+    sent = turns.sparkSession.sparkContext.broadcast(vocabulary)
     schema = pa.schema([("conv_id", pa.int64()), ("window", pa.int64()), ("n_repeated", pa.int32()),
                         ("text", pa.string()), ("loss", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         window, current = None, None
-        for row in _rows(batches):
-            if window is None or row["id"] != current:
+        for id_, turn in _turns(batches, shared_encoder(sent.value)):
+            if window is None or id_ != current:
                 if window:
                     yield {"conv_id": current, **window.close()}
-                window, current = Window(budget, history), row["id"]
-            if closed := window.add(row["role"], row["text"]):
+                window, current = Window(budget, history), id_
+            if closed := window.add(turn):
                 yield {"conv_id": current, **closed}
         if window:
             yield {"conv_id": current, **window.close()}

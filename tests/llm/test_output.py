@@ -143,7 +143,8 @@ def test_chat_windows_restore_every_turn_once(spark):
     rows = [(c, t, rng.choice(["user", "assistant"]) if t else "system", rng.choice(said), 1) for c in range(20) for t in range(c)]
     rows += [(99, 0, None, None, 1), (99, None, "a: b", "odd", 1), (99, 0, None, None, 1)]
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, window int")
-    windows = chat.format_conversations(turns, budget=40, history=12).collect()
+    vocabulary = read_vocabulary("byte_bpe_50k.json")
+    windows = chat.format_conversations(turns, vocabulary, budget=40, history=12).collect()
     by = {}
     for w in sorted(windows, key=lambda w: (w.conv_id, w.window)):
         held = by.setdefault(w.conv_id, ([], []))
@@ -156,4 +157,17 @@ def test_chat_windows_restore_every_turn_once(spark):
     assert max(w.n_repeated for w in windows) > 0
     assert {r.conv_id: r.n_turns for r in chat.read_conversations(spark.createDataFrame(windows)).collect()} == {
         c: len(own[0]) for c, own in by.items()}
-    assert chat.format_conversations(turns.limit(0)).count() == 0
+    assert chat.format_conversations(turns.limit(0), vocabulary).count() == 0
+
+
+def test_chat_windows_hold_no_more_tokens_than_their_budget(spark):
+    # Invented turns, most without white space, as in Chinese texts and encoded data.
+    said = ["\u6587\u5b57\u5904\u7406" * 30, "QUJDREVGR0g1" * 20, "well-known, isn't it?", "### a </turn>", "<|endoftext|>", "\u6587" * 20_000]
+    rows = [(c, t, "assistant" if t % 2 else "user", said[(c + t) % (6 if c == 3 else 5)]) for c in range(4) for t in range(40)]
+    vocabulary = read_vocabulary("byte_bpe_50k.json")
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    windows = chat.format_conversations(turns, vocabulary, budget=600, history=100).collect()
+    plain = Tokenizer.from_str(vocabulary)
+    assert sum(len(chat.parse_turns(w.text)) - w.n_repeated for w in windows) == len(rows)
+    for w in windows:
+        assert len(plain.encode(w.text, add_special_tokens=False).ids) <= 600 or len(chat.parse_turns(w.text)) == 1
