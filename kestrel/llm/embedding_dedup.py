@@ -12,7 +12,10 @@ component's members once more, block against block: a group that holds a third
 of all vectors is spread over many tasks and yields counts, never pairs.
 
 The trees' directions come from a seed and their borders from a bounded sample;
-every vector passes through every tree.
+every vector passes through every tree. The more alike all vectors are and the
+deeper the trees, the more often a tree parts neighbours. So trees are added until
+they bring together enough trial pairs, made from the sample with a cosine of just
+the threshold; where that would cost more than comparing all vectors, all are compared.
 
 Defined results: vectors that are null, zero or hold null or non-finite numbers
 link with nothing; vectors of different lengths are not compared; rows repeated
@@ -34,7 +37,11 @@ from pyspark.sql import functions as F
 from kestrel.llm.components import Groups, component_blocks, connected_components, pair_blocks
 from kestrel.session import materialize
 
+#: The least number of trees.
 TREES = 8
+#: Share of pairs at the threshold that must meet in a leaf.
+RECALL = 0.99
+_TRIAL_PAIRS = 2000
 LEAF_VECTORS = 1000
 #: Vectors from which the borders are read.
 SAMPLE_VECTORS = 20_000
@@ -76,6 +83,31 @@ def _unit(vectors) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def trial_pairs(sample: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of the sample, each with one whose cosine is the threshold, moved towards another vector."""
+    x = sample[:_TRIAL_PAIRS]
+    aside = np.roll(x, 1, axis=0)
+    aside = aside - (aside * x).sum(axis=1, keepdims=True) * x
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    return x, threshold * x + np.sqrt(max(0.0, 1 - threshold ** 2)) * aside
+
+
+def plant(sample: np.ndarray, n: int, leaf: int, threshold: float, seed: int, trees: int = TREES) -> list[Tree]:
+    """Trees for ``n`` vectors that bring together ``RECALL`` of the pairs at the threshold; one without borders compares all."""
+    depth = min(max(0, int(np.ceil(np.log2(n / leaf)))), int(np.log2(len(sample))))
+    compared = n * (1 + SPILL) ** depth * ((1 + SPILL) / 2) ** depth  # by each vector in one tree
+    planted, (x, y) = [], trial_pairs(sample, threshold)
+    met = np.zeros(len(x), bool)
+    while depth and (len(planted) < trees or met.mean() < RECALL):
+        if (len(planted) + 1) * compared > 2 * n:  # pairs of blocks compare all vectors about twice
+            depth = 0
+            break
+        planted.append(Tree(sample, depth, SPILL, seed + len(planted)))
+        (rows, nodes), (others, their_nodes) = planted[-1].leaves(x), planted[-1].leaves(y)
+        met[np.intersect1d(nodes * len(x) + rows, their_nodes * len(x) + others) % len(x)] = True
+    return planted if depth else [Tree(sample, 0, SPILL, seed)]
+
+
 def _connected(threshold: float):
     """Of vectors in a leaf, each linked one with the smallest it is connected to."""
     def connected(leaf: pd.DataFrame) -> pd.DataFrame:
@@ -120,10 +152,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, trees: in
     for length, n in distinct.groupBy(F.length("vector")).count().collect():
         same = distinct.where(F.length("vector") == length).select("id", "vector")
         sample = _unit(same.orderBy(F.xxhash64("id")).limit(SAMPLE_VECTORS).toPandas()["vector"])
-        depth = max(0, int(np.ceil(np.log2(n / leaf)))) if n > leaf else 0
-        depth = min(depth, int(np.log2(len(sample))))
-        sent = spark.sparkContext.broadcast(
-            [Tree(sample, depth, SPILL, seed + t) for t in range(trees if depth else 1)])
+        forest = plant(sample, n, leaf, threshold, seed, trees)
+        sent = spark.sparkContext.broadcast(forest)
 
         def planted(batches: Iterable[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -136,7 +166,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, trees: in
                             [pa.array(np.full(len(rows), number, np.int32)), pa.array(nodes),
                              *(c.take(pa.array(rows)) for c in part.columns)], names=["tree", "leaf", "id", "vector"])
 
-        blocks = max(1, int(np.ceil(n * ((1 + SPILL) / 2) ** depth / _LEAF_AT_MOST)))
+        blocks = max(1, int(np.ceil(n * ((1 + SPILL) / 2) ** forest[0].depth / _LEAF_AT_MOST)))
         found = pair_blocks(same.mapInArrow(planted, "tree int, leaf long, id long, vector binary"), F.lit(blocks)) \
             .groupBy("tree", "leaf", "i", "j").applyInPandas(_connected(threshold), "a long, b long")
         links = found if links is None else links.unionByName(found)

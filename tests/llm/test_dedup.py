@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from kestrel.llm import embedding_dedup, shingle_join
@@ -124,3 +125,16 @@ def test_vector_groups_and_link_counts_equal_brute_force(spark, block, monkeypat
     assert all(got[i].n_links == 0 and got[i].kept for i in (900, 901, 902, 903))
     assert [got[i].n_links for i in range(400)] == near.sum(axis=1).tolist()
     assert [got[i].component_id for i in range(400)] == [want[i] for i in range(400)]
+
+
+def test_vectors_that_all_resemble_each_other_keep_their_links(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(20_000, 128)) / np.sqrt(128)
+    x[:1000] = 0.55 * x[1000:2000] + np.sqrt(1 - 0.55 ** 2) * x[:1000]
+    x = np.sqrt(0.2) * x
+    x[:, 0] += np.sqrt(0.8)  # a mean cosine of 0.8
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = sum(int((unit[i:i + 2000] @ unit.T >= 0.9).sum()) for i in range(0, 20_000, 2000)) - 20_000
+    rows = spark.createDataFrame(pd.DataFrame({"vec_id": range(20_000), "embedding": x.tolist()}))
+    found = near_duplicate_vectors(rows).agg({"n_links": "sum"}).first()[0]
+    assert links > 1000 and 0.98 * links <= found <= links
