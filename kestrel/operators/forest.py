@@ -4,7 +4,9 @@ Fit: every tree draws its subsample from (seed, model, tree) and row hashes
 alone, so a model depends neither on partitioning nor on what else is fitted
 in the same call. Rows are hashed into about as many cells as there are rows,
 each tree picks cells of its own, and each (model, tree) group fits in pandas:
-at most a few hundred rows per group, whatever the table size.
+at most a few hundred rows per group, whatever the table size. Trees that each
+take a large share of the table are dealt out to tasks instead, and every task
+gets the table once for all of its trees.
 
 Nodes are numbered heap-style (root 0, children 2i+1 and 2i+2; a value goes
 left iff it is <= the threshold), so the node table alone defines the tree.
@@ -32,6 +34,8 @@ from kestrel.operators.ordered import percentiles
 
 EULER_GAMMA = 0.5772156649
 MAX_NODE_ROWS = 2_000_000
+#: Depth of trees fitted on a large share of the table; what lies below counts by its expected path length.
+LARGE_SHARE_DEPTH = 8
 
 NODE_SCHEMA = T.StructType([
     T.StructField("model_id", T.StringType()),
@@ -56,7 +60,10 @@ def c_factor(n):
 
 @dataclass
 class ForestSpec:
-    """Settings of one forest. ``subsample`` is psi before the min with the row count."""
+    """Settings of one forest. ``subsample`` is psi before the min with the row count.
+
+    ``large_share`` says that psi grows with the table.
+    """
     model_id: str
     n_trees: int = 100
     subsample: int = 256
@@ -64,6 +71,7 @@ class ForestSpec:
     feature_share: float = 1.0
     seed: int = 42
     features: list[str] = field(default_factory=list)
+    large_share: bool = False
 
 
 def _fit_tree(x: np.ndarray, names: list[str], rng: np.random.Generator, height: int):
@@ -110,6 +118,9 @@ def fit_nodes(df: DataFrame, specs: Sequence[ForestSpec], key: str = "row_id") -
     if n_rows == 0:
         raise ValueError("cannot fit a forest on an empty table")
     all_features = sorted({f for s in specs for f in s.features})
+    if large := [s for s in specs if s.large_share]:
+        nodes, others = _fit_large_shares(df, large, key), [s for s in specs if not s.large_share]
+        return nodes.unionByName(fit_nodes(df, others, key)) if others else nodes
     cells = 1 << (n_rows - 1).bit_length()
     tree_rows = [(s.seed, s.model_id, t, *_picked_cells(s, t, n_rows, cells)) for s in specs for t in range(s.n_trees)]
     n_trees = len(tree_rows)
@@ -127,19 +138,7 @@ def fit_nodes(df: DataFrame, specs: Sequence[ForestSpec], key: str = "row_id") -
         spec = configs[model_id]
         psi = min(spec.subsample, n_rows)
         chosen = pdf.sort_values(["_u", "_key"], kind="mergesort").head(psi)
-        rng = np.random.default_rng([spec.seed, hash_text(model_id), tree_id])
-        names = list(spec.features)
-        if spec.feature_share < 1.0:
-            k_feat = max(1, int(round(spec.feature_share * len(names))))
-            names = [names[i] for i in sorted(rng.choice(len(names), size=k_feat, replace=False))]
-        x = chosen[names].to_numpy(dtype="float64")
-        height = int(math.ceil(math.log2(max(psi, 2))))
-        rows = _fit_tree(x, names, rng, height)
-        out = pd.DataFrame(rows, columns=["node_id", "parent_id", "feature", "threshold", "size"])
-        out.insert(0, "tree_id", tree_id)
-        out.insert(0, "model_id", model_id)
-        out["parent_id"] = out["parent_id"].astype("Int64")
-        return out
+        return _tree_nodes(chosen, spec, tree_id, int(math.ceil(math.log2(max(psi, 2)))))
 
     # One group per tree holds a few hundred rows, so the shuffle is small and
     # adaptive execution would fold it into one or two tasks, fitting every
@@ -151,6 +150,42 @@ def fit_nodes(df: DataFrame, specs: Sequence[ForestSpec], key: str = "row_id") -
     return spread.groupBy("model_id", "tree_id").applyInPandas(fit, NODE_SCHEMA)
 
 
+def _tree_nodes(chosen: pd.DataFrame, spec: ForestSpec, tree_id: int, height: int) -> pd.DataFrame:
+    """Node rows of the tree grown on its chosen rows."""
+    rng = np.random.default_rng([spec.seed, hash_text(spec.model_id), tree_id])
+    names = list(spec.features)
+    if spec.feature_share < 1.0:
+        k_feat = max(1, int(round(spec.feature_share * len(names))))
+        names = [names[i] for i in sorted(rng.choice(len(names), size=k_feat, replace=False))]
+    rows = _fit_tree(chosen[names].to_numpy(dtype="float64"), names, rng, height)
+    out = pd.DataFrame(rows, columns=["node_id", "parent_id", "feature", "threshold", "size"])
+    out.insert(0, "tree_id", tree_id)
+    out.insert(0, "model_id", spec.model_id)
+    out["parent_id"] = out["parent_id"].astype("Int64")
+    return out
+
+
+def _fit_large_shares(df: DataFrame, specs: list[ForestSpec], key: str) -> DataFrame:
+    """Node tables of forests whose trees take a large share of the rows each."""
+    trees = [(s, t) for s in specs for t in range(s.n_trees)]
+    blocks = min(len(trees), 4 * df.sparkSession.sparkContext.defaultParallelism)
+    features = sorted({f for s in specs for f in s.features})
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        block, rows = int(rows["_block"].iloc[0]), rows.sort_values(["_key", *features], ignore_index=True)
+        grown = []
+        for spec, tree_id in trees[block::blocks]:
+            psi = min(spec.subsample, len(rows))
+            rng = np.random.default_rng([spec.seed, hash_text(spec.model_id), tree_id, 1])
+            chosen = rows.iloc[rng.choice(len(rows), psi, replace=False)]
+            height = min(LARGE_SHARE_DEPTH, int(math.ceil(math.log2(max(psi, 2)))))
+            grown.append(_tree_nodes(chosen, spec, tree_id, height))
+        return pd.concat(grown, ignore_index=True)
+
+    return df.select(F.col(key).alias("_key"), *features, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block")) \
+        .repartitionByRange(blocks, "_block").groupBy("_block").applyInPandas(fit, NODE_SCHEMA)
+
+
 def _picked_cells(spec: ForestSpec, tree_id: int, n_rows: int, cells: int) -> tuple[int, int, int]:
     """First cell, step and number of the cells a tree takes its rows from."""
     psi = min(spec.subsample, n_rows)
@@ -229,9 +264,10 @@ def collect_models(nodes: DataFrame) -> dict[str, CompiledForest]:
     n = nodes.count()
     if n > MAX_NODE_ROWS:
         raise ValueError(f"node table of {n} rows is too large to broadcast")
-    pdf = nodes.toPandas()
     out = {}
-    for model_id, part in pdf.groupby("model_id"):
+    # One model at a time: compiled forests are far smaller than their rows.
+    for model_id in sorted(r["model_id"] for r in nodes.select("model_id").distinct().collect()):
+        part = nodes.where(F.col("model_id") == model_id).drop("model_id", "parent_id").toPandas()
         offset = float(part["offset"].iloc[0]) if "offset" in part.columns and part["offset"].notna().any() else 0.0
         out[str(model_id)] = compile_nodes(part, offset)
     return out

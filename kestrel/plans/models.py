@@ -101,12 +101,11 @@ def anomaly_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     return classification_metrics(scored, "flagged_anomaly", "fraud_bool", "anomaly_score")
 
 
-def search_specs(trials: int, seed: int = SEED) -> list[ForestSpec]:
+def search_specs(trials: int, n_rows: int, seed: int = SEED) -> list[ForestSpec]:
     """Seeded random search over trees 50-300, subsample share .2-1,
     contamination .005-.05 (log scale) and feature share .5-1.
 
-    The subsample share applies to the 256-row per-tree budget, so every tree
-    stays bounded whatever the table size.
+    The subsample share is one of the table's ``n_rows`` rows.
     """
     rng = np.random.default_rng(seed)
     specs = []
@@ -115,8 +114,8 @@ def search_specs(trials: int, seed: int = SEED) -> list[ForestSpec]:
         share = float(rng.uniform(0.2, 1.0))
         contamination = float(math.exp(rng.uniform(math.log(0.005), math.log(0.05))))
         feature_share = float(rng.uniform(0.5, 1.0))
-        specs.append(base_spec(f"trial_{i:02d}", n_trees=trees, subsample=max(2, int(round(share * 256))),
-                               contamination=contamination, feature_share=feature_share))
+        specs.append(base_spec(f"trial_{i:02d}", n_trees=trees, subsample=max(2, int(round(share * n_rows))),
+                               contamination=contamination, feature_share=feature_share, large_share=True))
     return specs
 
 
@@ -137,7 +136,8 @@ def evaluate_specs(feats: DataFrame, specs: list[ForestSpec]) -> DataFrame:
 
 def hyperparameter_search(spark: SparkSession, folder: str, trials: int = 10) -> DataFrame:
     """Seeded random search of forest settings ranked by AUC on the fraud label."""
-    out = evaluate_specs(feature_rows(spark, folder), search_specs(trials))
+    feats = feature_rows(spark, folder)
+    out = evaluate_specs(feats, search_specs(trials, feats.count()))
     # One row per trial: ranking a handful of rows.
     return out.withColumn("rank", F.rank().over(Window.orderBy(F.desc_nulls_last("auc"), "model_id")).cast("int"))
 

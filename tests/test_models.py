@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators.explain import shapley_values
 from kestrel.operators.forest import ForestSpec, _picked_cells, collect_models, fit_forests, fit_nodes, raw_scores
+from kestrel.plans.models import search_specs
 
 FEATURES = ["a", "b", "c"]
 
@@ -59,6 +62,19 @@ def test_a_model_is_the_same_alone_and_beside_others(planted, nodes):
     assert np.allclose(together["threshold"].fillna(0), alone["threshold"].fillna(0))
 
 
+def test_searched_trees_take_their_share_of_the_whole_table(planted):
+    specs = [replace(s, n_trees=5, features=FEATURES) for s in search_specs(3, n_rows=3030)]
+    assert all(0.2 * 3030 <= s.subsample <= 3030 for s in specs)
+    key = ["model_id", "tree_id", "node_id"]
+    found = fit_nodes(planted, specs).toPandas().sort_values(key, ignore_index=True)
+    roots = found[found["node_id"] == 0]
+    assert len(roots) == 15 and roots["size"].tolist() == [s.subsample for s in specs for _ in range(5)]
+    leaves = found[found["feature"].isna()].groupby(["model_id", "tree_id"])["size"].sum()
+    assert leaves.tolist() == roots["size"].tolist()
+    again = fit_nodes(planted.repartition(7), specs[1:]).toPandas().sort_values(key, ignore_index=True)
+    assert again.equals(found[found["model_id"] != specs[0].model_id].reset_index(drop=True))
+
+
 def test_trees_draw_their_rows_independently():
     spec, rows, cells = ForestSpec("m", subsample=256, features=FEATURES), 50_000, 1 << 16
     picks = []
