@@ -11,12 +11,12 @@ taking that digest out of its other cells opens up more of them.
 If too many paragraphs differ for a table, peeling stops early, and the comparison
 is retried with a table ``GROWTH`` times as large, built for those pairs alone.
 
-Cells are rows of a DataFrame, and only cells in use exist. All cells of a pair lie in
-one partition, so peeling shuffles nothing.
+Cells are rows of a DataFrame, and only cells in use exist. All cells of a text lie in
+one partition, so only digests are shuffled, once for each size of table.
 
 Defined results: a null text is empty; empty texts are alike (1), an empty text and
-another share nothing (0); repeated paragraphs count once; keys are expected to be
-unique; an empty table gives no rows.
+another share nothing (0); repeated paragraphs count once; keys must be unique and not
+null; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -63,26 +63,19 @@ def lookup_cells(digests: DataFrame, keys: Sequence[str], row_cells: int = ROW_C
                                   F.explode(places).alias("cell")), keys)
 
 
-def fingerprints(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """keys and table: the cells (cell, n, digests, checks) of each row's array of ``digests``, in order."""
-    keys = list(keys)
-    cells = lookup_cells(texts.select(*keys, F.explode("digests").alias("digest"), F.lit(1).cast("long").alias("n")), keys)
-    tables = cells.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("cell", "n", "digests", "checks"))).alias("table"))
-    return texts.select(*keys).join(tables, keys, "left").withColumn(
-        "table", F.coalesce("table", F.array().cast(tables.schema["table"].dataType)))
-
-
-def table_text(table: Column) -> Column:
-    """A table as text: of each cell in use its number, digests, exclusive or and check sum, in hexadecimal digits."""
-    return F.array_join(F.transform(table, lambda c: F.concat_ws(
-        ":", F.hex(c["cell"]), F.hex(c["n"]), F.hex(c["digests"]), F.hex(c["checks"].cast("long").bitwiseAND(F.lit(0xFFFFFFFF))))), " ")
+def fingerprints(texts: DataFrame, key: str, digests: str) -> DataFrame:
+    """key and fingerprint: of each cell in use its number, digests, exclusive or and check sum, in hexadecimal digits."""
+    one = F.lit(1).cast("long").alias("n")
+    cells = lookup_cells(texts.repartition(key).select(key, F.explode_outer(digests).alias("digest"), one), [key])
+    text = F.concat_ws(":", F.hex("cell"), F.hex("n"), F.hex("digests"), F.hex(F.col("checks").cast("long").bitwiseAND(F.lit(0xFFFFFFFF))))
+    written = F.sort_array(F.collect_list(F.when(F.col("digests").isNotNull(), F.struct("cell", text.alias("text")))))
+    return cells.groupBy(key).agg(F.array_join(F.transform(written, lambda c: c["text"]), " ").alias("fingerprint"))
 
 
 def _peel(cells: DataFrame, keys: Sequence[str], row_cells: int) -> DataFrame:
-    """keys, complete, only_left, only_right of pairs whose tables differ.
+    """The cells that are left, and every digest found as a row of its own, whose cell number is negative.
 
-    A digest found in one row leaves it and is taken out of the other two. It goes
-    on as a row of its own, whose cell number is negative.
+    A digest found in one row of the table leaves it and is taken out of the other two.
     """
     for turn in range(_PASSES):
         row = turn % _ROWS
@@ -94,46 +87,53 @@ def _peel(cells: DataFrame, keys: Sequence[str], row_cells: int) -> DataFrame:
             *keys, "digests", "checks", F.when(found | stays, F.col("n")).otherwise(-F.col("n")).alias("n"),
             F.when(stays, F.col("cell")).when(found, -1 - F.shiftrightunsigned("digests", 1))
             .otherwise(_place(F.col("digests"), F.col("at"), row_cells)).alias("cell")), keys)
-    is_found = F.col("cell") < 0
-    return cells.groupBy(*keys).agg(F.min(is_found).alias("complete"), *[
-        F.collect_list(F.when(is_found & (F.col("n") == n), F.col("digests"))).alias(name) for name, n in (("only_left", 1), ("only_right", -1))])
+    return cells
 
 
-def _signed(digests: str, n: int) -> Column:
+def _signed(digests: Column, n: int) -> Column:
     return F.transform(digests, lambda d: F.struct(d.alias("digest"), F.lit(n).cast("long").alias("n")))
 
 
-def differing_digests(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """keys, only_left, only_right: digests of the paragraphs that one version has and the other lacks.
+def _compare(texts: DataFrame, key: str, own: str, versions: Sequence[str], summary: Sequence[Column]) -> DataFrame:
+    """key, version and a ``summary`` of the peeled rows of each pair that differs.
 
-    ``pairs`` holds the keys, digests ``left`` and ``right`` and their fingerprints
-    ``left_table`` and ``right_table``. Pairs that share everything have no row.
+    A version's cells are subtracted by adding its digests with the opposite sign.
     """
-    keys, row_cells, done = list(keys), ROW_CELLS, []
-    minus = F.transform("right_table", lambda c: c.withField("n", -c["n"]))
-    cells = _add_up(pairs.select(*keys, F.concat("left_table", minus).alias("table")).repartition(*keys)
-                    .select(*keys, F.inline("table")), keys)
+    keys, row_cells, done = [key, "version"], ROW_CELLS, []
+    pairs = texts.repartition(key).withColumn("version", F.explode(F.array(*[F.lit(v) for v in versions])))
     while True:
-        peeled = materialize(_peel(cells, keys, row_cells))
-        done.append(peeled.where("complete").drop("complete"))
-        failed = peeled.where("not complete").select(*keys)
+        other = F.coalesce(*[F.when(F.col("version") == v, F.col(v)) for v in versions])
+        signed = pairs.select(*keys, F.inline(F.concat(_signed(F.col(own), 1), _signed(other, -1))))
+        peeled = _peel(lookup_cells(signed, keys, row_cells), keys, row_cells)
+        compared = materialize(peeled.groupBy(*keys).agg(F.min(F.col("cell") < 0).alias("complete"), *summary))
+        done.append(compared.where("complete").drop("complete"))
+        failed = compared.where("not complete").select(*keys)
         if failed.isEmpty():
             return reduce(DataFrame.unionByName, done)
         row_cells *= GROWTH
-        signed = F.concat(_signed("left", 1), _signed("right", -1))
-        # A merge join leaves every pair in one partition, as peeling needs it.
-        again = pairs.select(*keys, signed.alias("signed")).join(failed.hint("merge"), keys, "left_semi")
-        cells = lookup_cells(again.select(*keys, F.inline("signed")), keys, row_cells)
+        # A merge join leaves every text in one partition, as peeling needs it.
+        pairs = texts.join(failed.hint("merge"), key)
 
 
-def likeness(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """keys and likeness: the share of all distinct paragraphs of two versions that both have.
+def differing_digests(texts: DataFrame, key: str, own: str, versions: Sequence[str]) -> DataFrame:
+    """key, version, only_own, only_version: digests of the paragraphs that one of two texts has and the other lacks.
 
-    ``pairs`` is as for ``differing_digests``.
+    ``own`` and ``versions`` name columns of paragraph digests. Pairs that share
+    everything have no row.
     """
-    keys = list(keys)
-    sizes = pairs.select(*keys, (F.size("left") + F.size("right")).alias("n"), F.lit(0).alias("differ"))
-    found = differing_digests(pairs, keys).select(*keys, F.lit(0).alias("n"), (F.size("only_left") + F.size("only_right")).alias("differ"))
-    sums = sizes.unionByName(found).groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("differ").alias("differ"))
-    both = (F.col("n") - F.col("differ")) / 2
-    return sums.select(*keys, F.when(F.col("n") == 0, 1.0).otherwise(both / (F.col("n") - both)).alias("likeness"))
+    return _compare(texts, key, own, versions, [
+        F.collect_list(F.when((F.col("cell") < 0) & (F.col("n") == n), F.col("digests"))).alias(name)
+        for name, n in (("only_own", 1), ("only_version", -1))])
+
+
+def likeness(texts: DataFrame, key: str, own: str, versions: Sequence[str]) -> DataFrame:
+    """key and, named as its version, the share of all distinct paragraphs of two texts that both have."""
+    differ = _compare(texts, key, own, versions, [F.count(F.lit(1)).alias("differ")]) \
+        .groupBy(key).agg(*[F.sum(F.when(F.col("version") == v, F.col("differ"))).alias(f"differ_{v}") for v in versions])
+    sizes = texts.select(key, *[(F.size(own) + F.size(v)).alias(v) for v in versions]).join(differ, key, "left")
+
+    def share(version: str) -> Column:
+        both = (F.col(version) - F.coalesce(f"differ_{version}", F.lit(0))) / 2
+        return F.when(F.col(version) == 0, 1.0).otherwise(both / (F.col(version) - both)).alias(version)
+
+    return sizes.select(key, *[share(v) for v in versions])

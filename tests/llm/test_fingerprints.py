@@ -6,16 +6,12 @@ import random
 
 from pyspark.sql import functions as F
 
-from kestrel.llm.fingerprints import differing_digests, fingerprints, likeness, paragraph_digests, table_text
+from kestrel.llm.fingerprints import differing_digests, fingerprints, likeness, paragraph_digests
 
 
-def compared(spark, texts: list[tuple]):
-    rows = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(texts)], "cell long, a string, b string")
-    rows = rows.select("cell", paragraph_digests(F.col("a")).alias("left"), paragraph_digests(F.col("b")).alias("right"))
-    for side in ("left", "right"):
-        table = fingerprints(rows.select(F.col("cell").alias("id"), F.col(side).alias("digests")), ["id"])
-        rows = rows.join(table.withColumnRenamed("table", f"{side}_table"), F.col("cell") == F.col("id")).drop("id")
-    return rows.withColumnRenamed("cell", "pair")
+def digests(spark, texts: list[tuple]):
+    rows = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(texts)], "id long, a string, b string")
+    return rows.select("id", paragraph_digests(F.col("a")).alias("a"), paragraph_digests(F.col("b")).alias("b"))
 
 
 def test_recovers_what_differs_at_every_size(spark):
@@ -26,20 +22,21 @@ def test_recovers_what_differs_at_every_size(spark):
         kept = draw.sample(lines, size)
         texts.append(("\n".join(kept), "\n".join(kept[changes:] + [f"new {i}" for i in range(changes)])))
     texts += [("", None), ("", "a"), ("a\n\nb\nb", "b\na"), ("é" * 5000, "é" * 5000 + "!")]
-    pairs = compared(spark, texts).cache()
-    sets = {r["pair"]: (set(r["left"]), set(r["right"])) for r in pairs.collect()}
-    found = {r["pair"]: (set(r["only_left"]), set(r["only_right"])) for r in differing_digests(pairs, ["pair"]).collect()}
+    rows = digests(spark, texts)
+    sets = {r["id"]: (set(r["a"]), set(r["b"])) for r in rows.collect()}
+    found = {r["id"]: (set(r["only_own"]), set(r["only_version"])) for r in differing_digests(rows, "id", "a", ["b"]).collect()}
     assert found == {i: (a - b, b - a) for i, (a, b) in sets.items() if a != b}
-    near = {r["pair"]: r["likeness"] for r in likeness(pairs, ["pair"]).collect()}
-    assert near == {i: len(a & b) / len(a | b) if a | b else 1.0 for i, (a, b) in sets.items()}
+    near = likeness(rows, "id", "a", ["a", "b"]).collect()
+    assert {r["a"] for r in near} == {1.0}
+    assert {r["id"]: r["b"] for r in near} == {i: len(a & b) / len(a | b) if a | b else 1.0 for i, (a, b) in sets.items()}
 
 
 def test_equal_texts_have_equal_fingerprints(spark):
-    texts = spark.createDataFrame([(1, "one\ntwo"), (2, "one\ntwo"), (3, "one\nthree"), (4, None)], "id long, text string")
-    tables = fingerprints(texts.select("id", paragraph_digests(F.col("text")).alias("digests")), ["id"])
-    text = {r[0]: r[1] for r in tables.select("id", table_text(F.col("table"))).collect()}
-    assert text[1] == text[2] != text[3] and text[4] == ""
+    rows = digests(spark, [("one\ntwo", ""), ("one\ntwo", ""), ("one\nthree", ""), (None, "")])
+    text = {r["id"]: r["fingerprint"] for r in fingerprints(rows, "id", "a").collect()}
+    assert text[0] == text[1] != text[2] and text[3] == ""
 
 
 def test_empty_table(spark):
-    assert likeness(compared(spark, [("a", "b")]).where("false"), ["pair"]).count() == 0
+    rows = digests(spark, [("a", "b")]).where("false")
+    assert likeness(rows, "id", "a", ["b"]).count() == fingerprints(rows, "id", "a").count() == 0
