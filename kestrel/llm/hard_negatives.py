@@ -4,7 +4,8 @@ Vectors are made integer, so scores are exact and ties are real. Searches follow
 Fagin's threshold algorithm: every block of candidates keeps one sorted list per
 dimension; an anchor reads each list from the end that its own sign favours,
 scores whatever turns up for the first time, and stops once no unseen candidate
-can reach the last place of any of its windows. Blocks of anchors meet blocks of
+can reach the last place of any of its windows. Where nearly all have turned up
+before that, the rest are scored without the lists. Blocks of anchors meet blocks of
 candidates, and the few best of each block are merged, so neither side has to fit
 in one task.
 
@@ -51,21 +52,22 @@ class SortedLists:
     def search(self, anchor: np.ndarray, allowed: np.ndarray, windows: list[Window]) -> list[tuple[np.ndarray, np.ndarray]]:
         """(ids, scores) of each window's best allowed candidates: higher scores first, ties by smaller id."""
         n, used = len(self.ids), np.flatnonzero(anchor)
-        rows = np.empty(0, np.int64)
-        seen, scores = np.zeros(n, bool), np.zeros(n)
+        rows, unseen, scores = np.empty(0, np.int64), np.ones(n, bool), np.zeros(n)
         start, step = 0, _FIRST_STEP
-        while start < n:
-            stop = min(start + step, n) if len(used) else n
-            depths = np.where(anchor[used] > 0, n - 1 - np.arange(start, stop)[:, None], np.arange(start, stop)[:, None])
-            reached = self.lists[depths, used]
-            new = np.unique(reached) if len(used) else np.arange(n)
-            new = new[~seen[new]]
-            seen[new], scores[new] = True, self.vectors[new] @ anchor
+        while 0 < step * len(used) < np.count_nonzero(unseen):
+            depths = np.arange(start, start + step)[:, None]
+            reached = self.lists[np.where(anchor[used] > 0, n - 1 - depths, depths), used]
+            new = np.zeros(n, bool)
+            new[reached] = True
+            new = np.flatnonzero(new & unseen)
+            unseen[new], scores[new] = False, self.vectors[new] @ anchor
             rows = np.concatenate([rows, new[allowed[new]]])
-            bound = self.vectors[reached[-1], used] @ anchor[used] if len(used) else -np.inf
+            bound = self.vectors[reached[-1], used] @ anchor[used]
             if all(self._settled(scores[rows], bound, w) for w in windows):
                 break
-            start, step = stop, 2 * step
+            start, step = start + step, 2 * step
+        else:  # fewer rows are left than the lists would be read for
+            rows, scores = np.flatnonzero(allowed), self.vectors @ anchor
         return [self._best(rows, scores, w) for w in windows]
 
     @staticmethod
