@@ -64,7 +64,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     held_out = share_of(F.col("doc_id"), 4) == 2
     labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
-    model = fit_toxicity_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity_model(docs, labels)
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

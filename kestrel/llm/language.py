@@ -154,7 +154,7 @@ def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_language_model(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text",
                        per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    sample = per_label(labelled, lang_col, per_language, text_col)
+    sample = per_label(labelled, per_language, label_col=lang_col, text_col=text_col)
     sample = sample[sample["text"].map(lambda t: bool(_LETTER.search(t))).astype(bool)]
     languages = sorted(sample["label"].unique())
     model = LanguageModel(languages)

@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -23,12 +22,10 @@ from tokenizers import Tokenizer
 
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _UNIT_BORDER = re.compile(r"(?<=\S)(?= )")
-_TAIL = ".,;:!?#$%&*"
 #: Texts are encoded in groups of about this many characters.
 GROUP_CHARS = 2_000_000
 #: Units remembered per worker before the memory is emptied, about 200 bytes each.
 REMEMBERED_UNITS = 800_000
-_REMEMBERED_PARTS = 400_000
 #: How byte-level vocabularies split a text.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -85,7 +82,6 @@ class Encoder:
 
     def _forget(self) -> None:
         self._numbers = _Numbers()
-        self._parts: dict[str, array] = {}
         self._ids = np.zeros(0, np.uint32)
         self._ends = np.zeros(1, np.int64)
 
@@ -101,29 +97,15 @@ class Encoder:
         units[0] = (units[0],)  # the only unit without a space before it
         return units
 
-    def _spelled(self, unit: str) -> tuple[str, str]:
-        """The unit's text, cut before closing punctuation that follows a letter."""
-        stem = unit.rstrip(_TAIL)
-        return (stem, unit[len(stem):]) if stem and stem[-1].isalpha() else (unit, "")
-
     def _ids_with_space(self, units: list) -> list:
         """Ids of units of a byte-level vocabulary; those that may name a special token go the slower way."""
         encode, slow = self._plain.encode_ordinary, self._tokenizer
         texts = [u[0] if isinstance(u, tuple) else " " + u for u in units]
         return [slow.encode(t, add_special_tokens=False).ids if "<|" in t else encode(t) for t in texts]
 
-    def _ids_of_parts(self, units: list) -> list:
-        """Ids of units put together from those of words and closing punctuation."""
-        if len(self._parts) > _REMEMBERED_PARTS:
-            self._parts = {}
-        spelled = [self._spelled(u) for u in units]
-        new = [p for p in dict.fromkeys(chain.from_iterable(spelled)) if p not in self._parts]
-        for part, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._parts[part] = array("I", found.ids)
-        return [self._parts[stem] + self._parts[tail] for stem, tail in spelled]
-
     def _learn(self, units: list) -> None:
-        ids = self._ids_with_space(units) if self._plain else self._ids_of_parts(units)
+        ids = self._ids_with_space(units) if self._plain else [
+            found.ids for found in self._tokenizer.encode_batch_fast(units, add_special_tokens=False)]
         ends = self._ends[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
         self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
         self._ends = np.concatenate([self._ends, ends])

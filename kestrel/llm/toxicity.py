@@ -183,9 +183,11 @@ class BoostedTrees:
 
 def isotonic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The non-decreasing step function nearest to ``y``: each step's middle and height."""
+    values, at = np.unique(x, return_inverse=True)
+    w, wy = np.bincount(at, weight), np.bincount(at, weight * y)
     blocks: list[list[float]] = []  # weight, weighted sum of y, of x
-    for xi, yi, wi in sorted(zip(x.tolist(), y.tolist(), weight.tolist())):
-        blocks.append([wi, wi * yi, wi * xi])
+    for xi, wi, wyi in zip(values.tolist(), w.tolist(), wy.tolist()):
+        blocks.append([wi, wyi, wi * xi])
         while len(blocks) > 1 and blocks[-2][1] * blocks[-1][0] >= blocks[-1][1] * blocks[-2][0]:
             last = blocks.pop()
             blocks[-1] = [a + b for a, b in zip(blocks[-1], last)]
@@ -216,11 +218,12 @@ class ToxicityModel:
         return np.clip(np.interp(self.trees.raw(x) if self.trees else np.minimum(x[:, 7], 1), *self.steps), 0, 1)
 
 
-def fit_toxicity_model(labelled: DataFrame, label_col: str = "toxic", text_col: str = "text",
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", text_col: str = "text",
                        per_class: int = SAMPLE_PER_LABEL) -> ToxicityModel:
-    known = labelled.where(F.col(label_col).isin(0, 1))
+    """The model fitted on the documents that ``labels`` marks, by doc_id, as toxic (1) or not (0)."""
+    known = labels.where(F.col(label_col).isin(0, 1))
     share = known.agg(F.avg(label_col)).first()[0] or 0.0
-    return ToxicityModel(per_label(known, label_col, per_class, text_col), share)
+    return ToxicityModel(per_label(docs, per_class, known, label_col, text_col), share)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -61,7 +61,8 @@ def test_toxicity_of_unseen_texts_and_odd_rows(spark):
         for _ in range(3 * toxic):
             words.insert(rng.randrange(len(words)), rng.choice(abuse))
         labelled.append((i, " ".join(words), toxic))
-    model = fit_toxicity_model(spark.createDataFrame(labelled[:1000], "doc_id long, text string, toxic int"))
+    known = spark.createDataFrame(labelled[:1000], "doc_id long, text string, toxic int")
+    model = fit_toxicity_model(known.select("doc_id", "text"), known.select("doc_id", "toxic"))
     odd = [(5000, None, 0), (5001, "", 0), (5002, "bala " * 30_000, 0)]
     got = score_toxicity(spark.createDataFrame(labelled[1000:] + odd, "doc_id long, text string, predicted int"), model).toPandas()
     found = dict(zip(got["doc_id"], got["predicted"]))
@@ -77,6 +78,8 @@ def test_trees_fit_an_interaction_and_isotonic_steps_rise():
     assert ((BoostedTrees().fit(x, y, np.ones(2000)).raw(x) > 0) == y).mean() > 0.95
     at, height = isotonic(np.array([1.0, 2, 3, 4]), np.array([0.0, 1, 0, 1]), np.ones(4))
     assert at.tolist() == [1.0, 2.5, 4.0] and height.tolist() == [0.0, 0.5, 1.0]
+    at, height = isotonic(np.ones(4), np.array([0.0, 0, 0, 1]), np.ones(4))  # equal scores share one step
+    assert at.tolist() == [1.0] and height.tolist() == [0.25]
 
 
 def test_text_scores_rest_on_exact_counts_and_beat_them(spark):
