@@ -79,6 +79,11 @@ def merge_current(current: DataFrame, batch: DataFrame, key: str = "row_id",
     )
 
 
+def merge_lines(current: DataFrame | None, lines: DataFrame) -> DataFrame:
+    """The current table after a batch of raw lines; None is an empty table."""
+    return latest_lines(lines) if current is None else merge_current(current, lines)
+
+
 def _latest_order(order: str, others: Sequence[str]) -> Column:
     """Greatest ``order`` wins; equal times fall back to the greatest content.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.scores import (
-    COMPOSITE, SCORE_NAMES, SENTINEL_COLUMNS, composite, min_max, raw_terms,
+    COMPOSITE, SCORE_NAMES, SENTINEL_COLUMNS, clip01, composite, min_max, raw_terms,
 )
 from kestrel.operators.ordered import percentiles
 
@@ -45,13 +45,14 @@ def sentinel_statistics(df: DataFrame, columns: Sequence[str] = SENTINEL_COLUMNS
 
 
 def impute_sentinels(df: DataFrame, columns: Sequence[str] = SENTINEL_COLUMNS,
-                     by: Sequence[str] = ()) -> DataFrame:
+                     by: Sequence[str] = (), stats: DataFrame | None = None) -> DataFrame:
     """Replace -1 and null by the column median where the column uses -1.
 
     A column without any -1 is left unchanged, nulls included. Treated
-    columns become double. Idempotent: after one pass no -1 remains.
+    columns become double. Idempotent: after one pass no -1 remains. ``stats``
+    are those of earlier rows (``sentinel_statistics``) instead of these rows' own.
     """
-    stats = sentinel_statistics(df, columns, by)
+    stats = sentinel_statistics(df, columns, by) if stats is None else stats
     joined = _join_stats(df, stats, by)
     out = joined
     for c in columns:
@@ -113,6 +114,30 @@ def behavioral_features(current: DataFrame, by: Sequence[str] = (), keep: Sequen
         *SCORE_NAMES, composite().alias(COMPOSITE), "fraud_bool", "_source_label")
 
 
+def fitted_statistics(current: DataFrame) -> DataFrame:
+    """One row with all that scoring later rows needs: medians of the columns that use -1 and each raw term's range."""
+    stats = sentinel_statistics(current)
+    return stats.crossJoin(term_ranges(current_terms(current, stats)))
+
+
+def current_terms(current: DataFrame, stats: DataFrame) -> DataFrame:
+    """row_id, label and the six raw terms of rows imputed with given statistics."""
+    terms = raw_terms()
+    return impute_sentinels(current, stats=stats).select("row_id", "fraud_bool", *[terms[n].alias(n) for n in SCORE_NAMES])
+
+
+def features_from_statistics(current: DataFrame, stats: DataFrame) -> DataFrame:
+    """Scores and composite of rows by the stored statistics of earlier ones, bounded to [0, 1].
+
+    A row's values depend on that row and the statistics alone.
+    """
+    terms = current_terms(current, stats).crossJoin(F.broadcast(stats.select(
+        *[f"_{end}_{n}" for end in ("lo", "hi") for n in SCORE_NAMES])))
+    scored = terms.select("row_id", "fraud_bool", *[
+        clip01(min_max(F.col(n), F.col(f"_lo_{n}"), F.col(f"_hi_{n}"))).alias(n) for n in SCORE_NAMES])
+    return scored.withColumn(COMPOSITE, composite())
+
+
 def fitted_ranges(current: DataFrame) -> DataFrame:
     """One row per score name: lo, hi, rows and whether the range is empty."""
     terms = raw_term_frame(current)

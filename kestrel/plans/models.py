@@ -19,7 +19,7 @@ from kestrel.operators.forest import (
 from kestrel.operators.ordered import auc_by, percentile_columns, running_sums
 from kestrel.plans.features import current
 from kestrel.session import materialize
-from kestrel.sources.tables import applications, read_optional
+from kestrel.sources.tables import applications
 
 MODEL_INPUTS = SCORES_AND_COMPOSITE
 BASE_MODEL = "isolation_forest"
@@ -170,10 +170,13 @@ def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     return holdout_rows(cur).select("row_id", "applied_at", "split")
 
 
-def compare_models(holdout: DataFrame, nodes: DataFrame, champion: str, candidate: str) -> DataFrame:
-    """AUC and precision / recall at the top five percent per model, plus canary eligibility."""
+def compare_models(scores: DataFrame, champion: str, candidate: str) -> DataFrame:
+    """AUC and precision / recall at the top five percent per model, plus canary eligibility.
+
+    ``scores`` holds model_id, fraud_bool and anomaly_score of the holdout by both models.
+    """
     # Stored once: the percentile, the confusion matrix and the AUC all read it.
-    scored = materialize(score_with(holdout, nodes).where(F.col("fraud_bool").isNotNull()))
+    scored = materialize(scores.where(F.col("fraud_bool").isNotNull()))
     p95 = percentile_columns(scored, ["model_id"], "anomaly_score", {"p95": 0.95})
     flagged = scored.join(F.broadcast(p95), "model_id", "inner").withColumn(
         "_top", (F.col("anomaly_score") >= F.col("p95")).cast("int"))
@@ -193,22 +196,7 @@ def champion_candidate_compare(spark: SparkSession, folder: str) -> DataFrame:
     train = feats.where(F.col("split") == "train")
     specs = [base_spec("champion"), base_spec("candidate", n_trees=150, contamination=0.012)]
     nodes = fit_forests(train.select("row_id", *MODEL_INPUTS), specs)
-    return compare_models(feats.where(F.col("split") == "holdout"), nodes, "champion", "candidate")
-
-
-def drift_triggered_retrain(spark: SparkSession, folder: str) -> DataFrame:
-    """When any drift history row has PSI above 0.25, refit a candidate and compare it with the champion.
-
-    Without a trigger the result is one row saying so and no model is fitted.
-    """
-    reports = read_optional(spark, folder, "drift_reports")
-    drifted = 0 if reports is None else reports.where(F.col("psi") > 0.25).limit(1).count()
-    if drifted == 0:
-        return spark.createDataFrame([(False, None, None, None, None, None, None)],
-                                     "triggered boolean, model string, auc double, precision_top5 double, "
-                                     "recall_top5 double, auc_delta double, eligible_for_canary boolean")
-    out = champion_candidate_compare(spark, folder)
-    return out.select(F.lit(True).alias("triggered"), "*")
+    return compare_models(score_with(feats.where(F.col("split") == "holdout"), nodes), "champion", "candidate")
 
 
 def cross_dataset_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,15 +15,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.dedupe import dedupe_by_content, duplicate_report, latest_lines, merge_current
+from kestrel.operators.dedupe import dedupe_by_content, duplicate_report, merge_lines
 from kestrel.plans.cases import latest_reviews, merge_review_decisions, top_flagged_applications
 from kestrel.plans.drift import cross_dataset_feature_shift
 from kestrel.plans.identity import COMPONENT_INPUTS, normalize_table, unify_components
 from kestrel.plans.quality import feature_table_report, pre_ingestion_report
 from kestrel.session import materialize
-from kestrel.sources.sinks import (
-    append_manifest, append_rows, committed_tags, current_version, export_csv, read_current, write_verified,
-)
+from kestrel.sources.keyed import merge_keyed
+from kestrel.sources.sinks import append_manifest, append_rows, export_csv, read_current, write_verified
 from kestrel.sources.tables import APPLICATION_COLUMNS, applications, read_optional, read_table, table_path
 
 
@@ -70,21 +69,12 @@ def gate_feature_table(spark: SparkSession, feature_table: str, report_path: str
 def upsert_application_lines(spark: SparkSession, lines: DataFrame, batch_id: str, table: str) -> bool:
     """Merge a batch of raw lines into the stored current table keyed by row_id.
 
-    The first batch creates the table; later batches merge into it, so the
-    table always equals the latest-line reduction of every line merged so far.
-    The batch id is committed with the new version, and a rerun of a batch
-    already committed (after a stop) changes nothing. Returns whether the
-    batch was merged now.
+    The first batch creates the table; later ones rewrite only the parts of it
+    that hold their row_ids, so the table always equals the latest-line reduction
+    of every line merged so far. A batch already merged changes nothing. Returns
+    whether the batch was merged now. Read the table with ``read_keyed``.
     """
-    if batch_id in committed_tags(spark, table):
-        return False
-    batch = lines.select(*APPLICATION_COLUMNS)
-    if current_version(spark, table) is None:
-        merged = latest_lines(batch)
-    else:
-        merged = merge_current(read_current(spark, table), batch)
-    write_verified(materialize(merged), table, tag=batch_id)
-    return True
+    return merge_keyed(lines.select(*APPLICATION_COLUMNS), table, "row_id", batch_id, merge_lines) > 0
 
 
 def update_review_decisions(spark: SparkSession, reviews: DataFrame, batch_id: str, table: str) -> bool:
@@ -93,14 +83,10 @@ def update_review_decisions(spark: SparkSession, reviews: DataFrame, batch_id: s
     Same commit rule as ``upsert_application_lines``: a batch id already
     committed is skipped, so a rerun never counts its reviews twice.
     """
-    if batch_id in committed_tags(spark, table):
-        return False
-    if current_version(spark, table) is None:
-        merged = latest_reviews(reviews)
-    else:
-        merged = merge_review_decisions(read_current(spark, table), reviews)
-    write_verified(materialize(merged), table, tag=batch_id)
-    return True
+    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        return latest_reviews(batch) if current is None else merge_review_decisions(current, batch)
+
+    return merge_keyed(reviews, table, "row_id", batch_id, merge) > 0
 
 
 def export_top_flagged(spark: SparkSession, folder: str, path: str) -> int:

@@ -37,7 +37,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def write_verified(df: DataFrame, path: str, expected_rows: int | None = None,
                    partition_by: list[str] | None = None, fmt: str = "parquet",
-                   options: dict[str, str] | None = None, tag: str | None = None) -> int:
+                   options: dict[str, str] | None = None) -> int:
     """Write ``df`` into a fresh version folder below ``path`` and make it current
     once the written row count is confirmed.
 
@@ -48,9 +48,7 @@ def write_verified(df: DataFrame, path: str, expected_rows: int | None = None,
     marker folder; version names start with their UTC write time, so the
     greatest name is the current one. Nothing is deleted or overwritten: a
     failed or short write never replaces the previous version, and readers
-    use ``read_current``. ``tag`` (for example the id of the batch merged into
-    this version) is recorded on the same marker line, so the commit of the
-    version and of its tag is one append.
+    use ``read_current``.
     """
     spark = df.sparkSession
     version = f"v={dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:6]}"
@@ -62,28 +60,17 @@ def write_verified(df: DataFrame, path: str, expected_rows: int | None = None,
     rows = spark.read.options(**(options or {})).format(fmt).load(target).count()
     if expected_rows is not None and rows != expected_rows:
         raise RuntimeError(f"wrote {rows} rows, expected {expected_rows}; {path} keeps its previous version")
-    line = version if tag is None else f"{version}\t{tag}"
-    marker = spark.createDataFrame([(line,)], "value string")
+    marker = spark.createDataFrame([(version,)], "value string")
     marker.coalesce(1).write.mode("append").text(f"{path.rstrip('/')}/_CURRENT")
     return rows
 
 
-def committed_tags(spark: SparkSession, path: str) -> set[str]:
-    """Tags of every version ever made current below ``path`` (a small marker folder)."""
-    marker = f"{path.rstrip('/')}/_CURRENT"
-    if not path_exists(spark, marker):
-        return set()
-    parts = spark.read.text(marker).select(F.split("value", "\t").alias("p"))
-    rows = parts.where(F.size("p") > 1).select(F.col("p")[1].alias("tag")).distinct().collect()
-    return {r["tag"] for r in rows}
-
-
 def current_version(spark: SparkSession, path: str) -> str | None:
     """Name of the current version folder of ``path``, or None before the first write."""
     marker = f"{path.rstrip('/')}/_CURRENT"
     if not path_exists(spark, marker):
         return None
-    return spark.read.text(marker).agg(F.max(F.split("value", "\t")[0])).first()[0]
+    return spark.read.text(marker).agg(F.max("value")).first()[0]
 
 
 def read_current(spark: SparkSession, path: str, fmt: str = "parquet",

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from kestrel.operators.dedupe import dedupe_by_content, latest_lines
 from kestrel.plans import publish
 from kestrel.plans.cases import latest_reviews, merge_review_decisions
-from kestrel.sources.sinks import committed_tags, read_current, write_verified
+from kestrel.sources.keyed import read_keyed
+from kestrel.sources.sinks import read_current, write_verified
 from kestrel.sources.tables import APPLICATION_COLUMNS, applications, read_table
 
 
@@ -29,10 +30,9 @@ def test_upsert_in_batches_equals_one_reduction_and_reruns_are_skipped(spark, sf
     table = str(tmp_path / "current")
     assert publish.upsert_application_lines(spark, early, "batch-1", table)
     assert publish.upsert_application_lines(spark, late, "batch-2", table)
-    version = read_current(spark, table)
+    version = read_keyed(spark, table)
     assert not publish.upsert_application_lines(spark, late, "batch-2", table)
-    assert committed_tags(spark, table) == {"batch-1", "batch-2"}
-    again = read_current(spark, table)
+    again = read_keyed(spark, table)
     assert _rows(version, "row_id") == _rows(again, "row_id")
     assert _rows(again, "row_id") == _rows(latest_lines(lines), "row_id")
 
@@ -52,7 +52,7 @@ def test_review_table_update_skips_a_committed_batch(spark, sf001, tmp_path):
     assert publish.update_review_decisions(spark, reviews.where("review_id % 2 = 0"), "a", table)
     assert publish.update_review_decisions(spark, reviews.where("review_id % 2 = 1"), "b", table)
     assert not publish.update_review_decisions(spark, reviews.where("review_id % 2 = 1"), "b", table)
-    assert _rows(read_current(spark, table), "row_id") == _rows(latest_reviews(reviews), "row_id")
+    assert _rows(read_keyed(spark, table), "row_id") == _rows(latest_reviews(reviews), "row_id")
 
 
 def test_clean_file_is_written_only_when_the_gate_passes(spark, sf0001, tmp_path):
