@@ -128,32 +128,3 @@ def drift_status(psi: Column, ks_pvalue: Column) -> Column:
     """PSI severity; an OK feature whose KS p-value is below 0.05 becomes ALERT."""
     base = psi_status(psi)
     return F.when((base == "OK") & (ks_pvalue < KS_ALERT_P), "ALERT").otherwise(base)
-
-
-def psi_per_group(live: DataFrame, ref: DataFrame, edges: DataFrame, keys: Sequence[str],
-                  groups: Sequence[str], value: str) -> DataFrame:
-    """Quantile-edge PSI of every live group against one reference on stored edges.
-
-    Reference bin counts are computed once and shared by all groups, so new
-    groups (for example each new day of events) only add their own counts.
-    Returns keys, groups, psi, live_counted for groups that count a value.
-    """
-    keys, groups = list(keys), list(groups)
-    ref_counts = binned_counts(ref, edges, keys, [], value, drop_outside=True).withColumnRenamed("n", "_rn")
-    live_counts = binned_counts(live, edges, keys, groups, value, drop_outside=True)
-    present = live_counts.select(*keys, *groups).distinct()
-    bins = edges.select(*keys, F.size("edges").alias("_n_edges"),
-                        F.explode(F.sequence(F.lit(0), F.greatest(F.size("edges") - 2, F.lit(0)))).alias("bin"))
-    full = present.join(F.broadcast(bins), keys, "inner") \
-        .join(live_counts, [*keys, *groups, "bin"], "left") \
-        .join(F.broadcast(ref_counts), [*keys, "bin"], "left").fillna(0, ["n", "_rn"])
-    totals = full.groupBy(*keys, *groups).agg(F.sum("n").alias("_tl"), F.sum("_rn").alias("_tr"))
-    j = full.join(totals, [*keys, *groups], "inner")
-    p_ref = F.greatest(F.try_divide(F.col("_rn").cast("double"), F.col("_tr")), F.lit(SHARE_FLOOR))
-    p_live = F.greatest(F.try_divide(F.col("n").cast("double"), F.col("_tl")), F.lit(SHARE_FLOOR))
-    term = (p_live - p_ref) * F.log(p_live / p_ref)
-    out = j.groupBy(*keys, *groups).agg(F.sum(term).alias("_psi"), F.first("_n_edges").alias("_n_edges"),
-                                        F.first("_tl").alias("live_counted"))
-    return out.select(*keys, *groups,
-                      F.when(F.col("_n_edges") < 3, F.lit(0.0)).otherwise(F.col("_psi")).alias("psi"),
-                      F.col("live_counted").cast("long").alias("live_counted"))

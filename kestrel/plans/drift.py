@@ -11,13 +11,16 @@ from kestrel.functions.random import normal
 from kestrel.functions.scores import SCORE_NAMES, SCORES_AND_COMPOSITE
 from kestrel.operators.dedupe import current_applications
 from kestrel.operators.drift import (
-    PSI_ALERT, binned_counts, drift_status, psi_against_edges, reference_edges, smoothed_psi,
+    PSI_ALERT, SHARE_FLOOR, bin_index, binned_counts, drift_status, psi_against_edges, psi_status, reference_edges,
+    smoothed_psi,
 )
 from kestrel.operators.features import behavioral_features
 from kestrel.operators.ordered import ks_by, kolmogorov_pvalue
 from kestrel.plans.features import current
-from kestrel.session import materialize
-from kestrel.sources.tables import applications, read_optional, read_table
+from kestrel.session import materialize, scratch_path
+from kestrel.sources.tables import applications, path_status, read_optional, read_table
+from kestrel.streaming.events import event_stream, onboarding_batch
+from kestrel.streaming.rolling import HOUR, RollingStream, event_digest, newest
 
 LIVE_FROM = dt.datetime(2026, 4, 1)
 LOW_SAMPLE = 300
@@ -193,18 +196,61 @@ def event_scores_of_applications(current: DataFrame) -> DataFrame:
         bounded_score(terms[n], *EVENT_RANGES[n]).alias(n) for n in SCORE_NAMES])
 
 
-def continuous_score_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Per day of stream events and per bounded score: PSI against stored reference edges."""
-    from kestrel.operators.drift import psi_per_group, psi_status
-    from kestrel.streaming.events import onboarding_stream_scoring
-
-    cur = current_applications(applications(spark, folder))
-    ref = long_scores(event_scores_of_applications(cur.where(F.col("applied_at") < F.lit(LIVE_FROM))), SCORE_NAMES)
-    edges = reference_edges(ref, ["feature"], "value").checkpoint(eager=True)
-    stream = onboarding_stream_scoring(spark, folder).withColumn("day", F.to_date("produced_at"))
-    live = long_scores(stream, SCORE_NAMES, extra=["day"])
-    psi = psi_per_group(live, ref, edges, ["feature"], ["day"], "value")
-    rows = live.where(F.col("value").isNotNull()).groupBy("day", "feature").agg(
-        F.count(F.lit(1)).alias("live_rows"))
-    return psi.join(rows, ["day", "feature"], "inner").select(
-        "day", "feature", F.col("live_rows").cast("long"), "psi", psi_status(F.col("psi")).alias("status"))
+def in_bins(values: DataFrame, edges: DataFrame, groups: list[str]) -> DataFrame:
+    """groups, feature, bin and n of long scores on stored edges; values outside them are in bin -1."""
+    joined = values.where("value is not null and not isnan(value)").join(F.broadcast(edges), "feature")
+    inside = F.col("value").between(F.element_at("edges", 1), F.element_at("edges", -1))
+    place = F.when(inside, bin_index(F.col("value"), F.col("edges"))).otherwise(-1)
+    return joined.groupBy(*groups, "feature", place.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def store_reference(current: DataFrame, path: str) -> None:
+    """Store each event score's reference edges with the number of reference values in each bin."""
+    ref = materialize(long_scores(event_scores_of_applications(current), SCORE_NAMES))
+    edges = materialize(reference_edges(ref, ["feature"], "value"))
+    counts = in_bins(ref, edges, []).groupBy("feature").agg(F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("counts"))
+    edges.join(counts, "feature").coalesce(1).write.parquet(path)
+
+
+def count_days(reference: DataFrame):
+    """The stream step that bins each new record's scores by day and remembers an hour of records against copies."""
+    def step(state: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        scored = onboarding_batch(batch).withColumn("record", event_digest())
+        fresh = scored.groupBy("record").agg(F.min_by(F.struct("received_at", "produced_at", "is_valid", *SCORE_NAMES), "offset_id").alias("first"))
+        if state is not None:
+            fresh = fresh.join(state, "record", "left_anti")
+        fresh = materialize(fresh.select("record", "first.*"))
+        days = long_scores(fresh.where("is_valid").withColumn("day", F.to_date("produced_at")), SCORE_NAMES, extra=["day"])
+        seen = fresh.select("record", "received_at")
+        seen = (seen if state is None else seen.unionByName(state)).crossJoin(newest(batch))
+        recent = seen.where(F.col("received_at") + F.expr(HOUR) >= F.col("newest")).drop("newest")
+        return recent, in_bins(days, reference.select("feature", "edges"), ["day"])
+    return step
+
+
+def drift_of_days(counts: DataFrame, reference: DataFrame) -> DataFrame:
+    """PSI of each day and feature from added-up bin counts; days with no value inside the edges have no row."""
+    inside = counts.groupBy("day", "feature").agg(F.sum("n").alias("live_rows"), F.sum(F.when(F.col("bin") >= 0, F.col("n"))).alias("live"))
+    bins = inside.where("live > 0").join(F.broadcast(reference), "feature") \
+        .withColumn("bin", F.explode(F.sequence(F.lit(0), F.greatest(F.size("edges") - 2, F.lit(0)))))
+    own = counts.groupBy("day", "feature", "bin").agg(F.sum("n").alias("n"))
+    total = F.aggregate(F.map_entries("counts"), F.lit(0).cast("long"), lambda s, e: s + F.when(e["key"] >= 0, e["value"]).otherwise(0))
+    live = F.greatest(F.coalesce("n", F.lit(0)) / F.col("live"), F.lit(SHARE_FLOOR))
+    ref = F.greatest(F.coalesce(F.try_element_at("counts", F.col("bin")), F.lit(0)) / total, F.lit(SHARE_FLOOR))
+    psi = F.when(F.size(F.first("edges")) < 3, 0.0).otherwise(F.sum((live - ref) * F.log(live / ref)))
+    return bins.join(own, ["day", "feature", "bin"], "left").groupBy("day", "feature").agg(F.first("live_rows").alias("live_rows"), psi.alias("psi")) \
+        .withColumn("status", psi_status(F.col("psi")))
+
+
+def continuous_score_drift(spark: SparkSession, folder: str, sink: str | None = None) -> DataFrame:
+    """Per day of stream events and per bounded score: PSI against stored reference edges.
+
+    The reference is stored once; every batch of events adds its counts to its days.
+    """
+    sink = sink or scratch_path(spark, "drift")
+    if path_status(spark, f"{sink}/reference") is None:
+        cur = current_applications(applications(spark, folder))
+        store_reference(cur.where(F.col("applied_at") < F.lit(LIVE_FROM)), f"{sink}/reference")
+    reference = spark.read.parquet(f"{sink}/reference")
+    stream = RollingStream(spark, f"{sink}/days", count_days(reference)).drain(event_stream(spark, folder, "onboarding_events"))
+    return drift_of_days(stream.final(), reference)

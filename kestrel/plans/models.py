@@ -20,6 +20,8 @@ from kestrel.operators.ordered import auc_by, percentile_columns, running_sums
 from kestrel.plans.features import current
 from kestrel.session import materialize
 from kestrel.sources.tables import applications
+from kestrel.streaming.events import run_onboarding_model_stream
+from kestrel.streaming.sinks import RecordSinks
 
 MODEL_INPUTS = SCORES_AND_COMPOSITE
 BASE_MODEL = "isolation_forest"
@@ -227,27 +229,16 @@ def cross_dataset_model_evaluation(spark: SparkSession, folder: str) -> DataFram
         "dataset", F.col("rows").cast("long"), "prevalence", "auc", "detection_rate", "fpr", "score_psi")
 
 
-
-
-def stream_model_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Sink rows of the onboarding stream scored by the forest fitted on the current applications."""
-    from kestrel.streaming.events import run_onboarding_model_stream
-
+def stream_model_sinks(spark: SparkSession, folder: str) -> RecordSinks:
+    """Sinks of the onboarding stream scored by the forest fitted on the current applications."""
     nodes = fit_model(feature_rows(spark, folder), base_spec())
     return run_onboarding_model_stream(spark, folder, collect_models(nodes)[BASE_MODEL])
 
 
 def onboarding_stream_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Forest scores of the valid onboarding stream records (redeliveries once).
-
-    The stream scores every micro-batch itself and appends it to its sink
-    once; redelivered copies keep the smallest offset.
-    """
-    from kestrel.streaming.events import first_copies
-
-    rows = stream_model_rows(spark, folder)
-    firsts = first_copies(rows, ["is_valid", "row_id", "anomaly_score", "flagged_anomaly"]).where("is_valid")
-    return firsts.select("offset_id", "row_id", "produced_at", "anomaly_score", "flagged_anomaly")
+    """Forest scores of the valid onboarding stream records (redeliveries once)."""
+    return stream_model_sinks(spark, folder).scores().select(
+        F.col("offset").alias("offset_id"), "row_id", "produced_at", "anomaly_score", "flagged_anomaly")
 
 
 def onboarding_stream_model_counters(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,13 +248,8 @@ def onboarding_stream_model_counters(spark: SparkSession, folder: str) -> DataFr
     failed = invalid, flagged = valid and flagged by the forest, anomaly_rate
     = flagged / processed (0 when nothing was processed).
     """
-    from kestrel.streaming.events import first_copies
-
-    firsts = first_copies(stream_model_rows(spark, folder), ["is_valid", "flagged_anomaly"])
-    k = firsts.agg(F.sum(F.col("is_valid").cast("int")).cast("long").alias("processed"),
-                   F.sum(F.when(F.col("is_valid") & (F.col("flagged_anomaly") == 1), 1).otherwise(0))
-                   .cast("long").alias("flagged"),
-                   F.sum((~F.col("is_valid")).cast("int")).cast("long").alias("failed"))
-    return k.select(*[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ["processed", "flagged", "failed"]]) \
-        .withColumn("anomaly_rate", F.coalesce(F.try_divide(F.col("flagged").cast("double"), F.col("processed")),
-                                               F.lit(0.0)))
+    sinks = stream_model_sinks(spark, folder)
+    scored = sinks.scores().agg(F.count(F.lit(1)).alias("processed"), F.coalesce(F.sum("flagged_anomaly"), F.lit(0)).cast("long").alias("flagged"))
+    failed = sinks.dead_letters().agg(F.count(F.lit(1)).alias("failed"))
+    return scored.crossJoin(failed).withColumn("anomaly_rate", F.coalesce(
+        F.try_divide(F.col("flagged").cast("double"), F.col("processed")), F.lit(0.0)))

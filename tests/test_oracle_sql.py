@@ -9,7 +9,7 @@ from kestrel.plans import (
     cases, cases_sql, drift, drift_sql, features, features_sql, identity, identity_sql, models, models_sql, quality,
     quality_sql, service, service_sql,
 )
-from kestrel.streaming import events, events_sql
+from kestrel.streaming import events_sql, rolling
 
 CASES = [
     ("applications_latest_upsert", features.applications_latest_upsert, features_sql.APPLICATIONS_LATEST_UPSERT_SQL),
@@ -38,7 +38,7 @@ CASES = [
     ("liveness_table_normalize", identity.liveness_table_normalize, identity_sql.LIVENESS_TABLE_NORMALIZE_SQL),
     ("component_roc_curve", identity.component_roc_curve, identity_sql.COMPONENT_ROC_CURVE_SQL),
     ("late_event_accounting", service.late_event_accounting, service_sql.LATE_EVENT_ACCOUNTING_SQL),
-    ("stream_redelivery_dedupe", events.stream_redelivery_dedupe, events_sql.STREAM_REDELIVERY_DEDUPE_SQL),
+    ("stream_redelivery_dedupe", rolling.stream_redelivery_dedupe, events_sql.STREAM_REDELIVERY_DEDUPE_SQL),
     ("drift_alert_lines", drift.drift_alert_lines, drift_sql.DRIFT_ALERT_LINES_SQL),
     ("pre_ingestion_gate", quality.pre_ingestion_gate, quality_sql.PRE_INGESTION_GATE_SQL),
     ("feature_quality_gate", quality.feature_quality_gate, quality_sql.FEATURE_QUALITY_GATE_SQL),
