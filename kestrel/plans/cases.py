@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.scores import COMPOSITE, SCORE_NAMES, SCORES_AND_COMPOSITE
+from kestrel.functions.contracts import BIOMETRIC_CONTRACT, check_payloads
+from kestrel.functions.scores import COMPOSITE, SCORE_NAMES, SCORES_AND_COMPOSITE, component_risk
 from kestrel.operators.features import behavioral_features
 from kestrel.operators.ordered import percentile_columns, running_sums
-from kestrel.plans.features import current
+from kestrel.plans.features import behavioral_feature_build, current
 from kestrel.session import materialize
 from kestrel.sources.tables import applications, read_table
 
@@ -218,3 +219,20 @@ def case_file(spark: SparkSession, folder: str) -> DataFrame:
     out = keyed.join(latest_case, "applicant_id", "left").join(latest, "row_id", "left")
     return out.select("row_id", COMPOSITE, *SCORE_NAMES, "case_id", "name_similarity", "identity_mismatch",
                       "decision", "reviewed_at")
+
+
+def applicant_combined_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Each application's behavioural risk combined with its latest valid biometric check."""
+    def measured(name: str, kind: str = "double") -> F.Column:
+        return F.expr(f"try_variant_get(_v, '$.{name}', '{kind}')")
+
+    checks = check_payloads(read_table(spark, folder, "biometric_events"), "payload", BIOMETRIC_CONTRACT).select(
+        "is_valid", measured("applicant_id", "string").alias("applicant_id"), "offset_id", F.col("produced_at").alias("checked_at"),
+        component_risk(measured("liveness_score"), measured("face_match_score"), measured("ocr_confidence_score") / 100).alias("biometric_risk_score"))
+    latest = checks.where("is_valid").groupBy("applicant_id").agg(F.max_by(
+        F.struct("offset_id", "checked_at", "biometric_risk_score"), F.struct("checked_at", -F.col("offset_id"))).alias("check"))
+    risks = behavioral_feature_build(spark, folder).select(
+        "row_id", COMPOSITE, F.concat(F.lit("AP-"), F.col("row_id").cast("string")).alias("applicant_id"))
+    combined = 0.85 * F.col(COMPOSITE) + 0.15 * F.col("biometric_risk_score")
+    return risks.join(latest, "applicant_id").select("row_id", "check.offset_id", "check.checked_at", COMPOSITE, "check.biometric_risk_score") \
+        .withColumn("combined_risk_score", combined)

@@ -11,6 +11,8 @@ from kestrel.operators.explain import attribution_frame, counterfactual_frame
 from kestrel.operators.forest import collect_models, fit_scored, flag_column
 from kestrel.operators.ordered import percentiles
 from kestrel.session import materialize
+from kestrel.plans.cases import latest_review_decision
+from kestrel.plans.identity import identity_mismatch_detection
 from kestrel.plans.models import BASE_MODEL, MODEL_INPUTS, base_spec, feature_rows
 
 CF_STEPS = 50
@@ -115,6 +117,27 @@ def counterfactual_scan(spark: SparkSession, folder: str) -> DataFrame:
     return counterfactuals(joined.where(F.col("flagged_anomaly") == 1), normal_medians(joined), forest)
 
 
+def explained_case_file(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per flagged application: the model's reasons, what would un-flag it, identity check and decision.
+
+    Reasons and counterfactuals come from the same forest. Claims and reviews are
+    reduced to one per application first, so they never repeat or drop a case.
+    """
+    joined, forest = _flagged(spark, folder)
+    flagged = materialize(joined.where("flagged_anomaly = 1"))
+    drivers = [c for r in (1, 2, 3) for c in (F.col(f"top_driver_{r}"), F.col(f"top_driver_{r}_shap").alias(f"top_driver_{r}_value"))]
+    reasons = attributions(flagged, forest).select("row_id", "fraud_bool", "anomaly_score", *drivers)
+    undone = counterfactuals(flagged, normal_medians(joined), forest).select(
+        "row_id", "full_vector_flip_fraction", "easiest_feature_1", "easiest_feature_1_shift")
+    checks = ["document_mismatch", "biometric_mismatch", "identity_mismatch"]
+    claims = identity_mismatch_detection(spark, folder).groupBy("applicant_id").agg(
+        F.max_by(F.struct("case_id", *checks), "case_id").alias("claim")).select("applicant_id", "claim.*")
+    reviews = latest_review_decision(spark, folder).select("row_id", "decision", "reviewed_at", "n_reviews")
+    cases = reasons.join(undone, "row_id", "left").withColumn("applicant_id", F.concat(F.lit("AP-"), F.col("row_id").cast("string")))
+    return cases.join(claims, "applicant_id", "left").join(reviews, "row_id", "left").drop("applicant_id") \
+        .withColumn("n_reviews", F.coalesce("n_reviews", F.lit(0).cast("long")))
+
+
 def counterfactual_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How often and how cheaply flagged applications can be un-flagged.
 
