@@ -22,6 +22,7 @@ from tokenizers import Tokenizer
 
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _UNIT_BORDER = re.compile(r"(?<=\S)(?= )")
+_CLOSING_MARKS = ".,;:!?"
 #: Texts are encoded in groups of about this many characters.
 GROUP_CHARS = 2_000_000
 #: Units remembered per worker before the memory is emptied, about 200 bytes each.
@@ -53,18 +54,23 @@ class _Numbers(dict):
         return number
 
 
-def byte_level_encoding(vocabulary: dict[str, int]) -> tiktoken.Encoding:
+def plain_encoding(vocabulary: dict[str, int], split: str, suffix: str = "") -> tiktoken.Encoding:
     """The same ids from the ``tiktoken`` library, which is several times as fast on short texts.
 
     Byte-level vocabularies write printable Latin-1 bytes as themselves and the
-    others, in order, as the characters from 256 on.
+    others, in order, as the characters from 256 on. Where tokens that end a word
+    carry a ``suffix``, a zero byte stands for it, behind the word too.
     """
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = iter(range(256, 512))
     byte = {chr(b if b in printable else next(others)): b for b in range(256)}
-    ranks = {bytes(byte[c] for c in token): number for token, number in vocabulary.items() if all(c in byte for c in token)
-             and not token.startswith("<|")}
-    return tiktoken.Encoding("units", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ranks = {}
+    for token, number in vocabulary.items():
+        ends = bool(suffix) and token.endswith(suffix)
+        core = token.removesuffix(suffix) if ends else token
+        if all(c in byte for c in core) and not token.startswith("<|"):
+            ranks[bytes(byte[c] for c in core) + b"\0" * ends] = number
+    return tiktoken.Encoding("units", pat_str=split, mergeable_ranks=ranks, special_tokens={})
 
 
 class Encoder:
@@ -77,10 +83,12 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         # A byte-level rule leaves each space with the word behind it; the others given here drop white space.
         self._keeps_space = (rules.get("pre_tokenizer") or {}).get("type") == "ByteLevel"
-        self._plain = byte_level_encoding(rules["model"]["vocab"]) if self._keeps_space else None
+        suffix = rules["model"].get("end_of_word_suffix") or ""
+        self._plain = plain_encoding(rules["model"]["vocab"], _BYTE_LEVEL_SPLIT if self._keeps_space else r"(?s).+", suffix)
         self._forget()
 
     def _forget(self) -> None:
+        self._marks = {"": []}
         self._numbers = _Numbers()
         self._ids = np.zeros(0, np.uint32)
         self._ends = np.zeros(1, np.int64)
@@ -103,9 +111,25 @@ class Encoder:
         texts = [u[0] if isinstance(u, tuple) else " " + u for u in units]
         return [slow.encode(t, add_special_tokens=False).ids if "<|" in t else encode(t) for t in texts]
 
+    def _ids_of_words(self, units: list) -> list:
+        """Ids of units of a vocabulary of lower-case words; those that aren't a Latin word and closing marks go the slower way."""
+        encode, ids, slow = self._plain.encode_ordinary, [], []
+        for i, unit in enumerate(units):
+            word = unit.rstrip(_CLOSING_MARKS)
+            if word.isalpha() and (word.isascii() or max(word) < "\u0250" and "\u0130" not in word):
+                marks = unit[len(word):]
+                if marks not in self._marks:
+                    self._marks[marks] = self._tokenizer.encode(marks, add_special_tokens=False).ids
+                ids.append(encode(word.lower() + "\0") + self._marks[marks])
+            else:
+                slow.append(i)
+                ids.append(None)
+        for i, found in zip(slow, self._tokenizer.encode_batch_fast([units[i] for i in slow], add_special_tokens=False)):
+            ids[i] = found.ids
+        return ids
+
     def _learn(self, units: list) -> None:
-        ids = self._ids_with_space(units) if self._plain else [
-            found.ids for found in self._tokenizer.encode_batch_fast(units, add_special_tokens=False)]
+        ids = self._ids_with_space(units) if self._keeps_space else self._ids_of_words(units)
         ends = self._ends[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
         self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
         self._ends = np.concatenate([self._ends, ends])
