@@ -87,13 +87,14 @@ def psi_against_edges(values: DataFrame, edges: DataFrame, keys: Sequence[str],
     grouped = shares.groupBy(*keys) if keys else shares.groupBy()
     psi = grouped.agg(F.sum(term).alias("_psi"), F.first("_n_edges").alias("_n_edges"),
                       F.first("_tlive").alias("live_counted"), F.first("_tref").alias("_tref"))
-    # A group with under three edges has PSI 0 but still needs live values.
-    live_any = values.where(F.col(side) == "live").where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
-    live_n = (live_any.groupBy(*keys) if keys else live_any.groupBy()).agg(F.count(F.lit(1)).alias("_live_rows"))
+    # A group with under three edges has PSI 0 but still needs a live value within them.
+    live = values.where(F.col(side) == "live")
+    on_edges = live.join(F.broadcast(edges), keys, "inner") if keys else live.crossJoin(F.broadcast(edges))
+    inside = on_edges.where(F.col(value).between(F.element_at("edges", 1), F.element_at("edges", -1)))
+    live_n = inside.groupBy(*keys).agg(F.count(F.lit(1)).alias("_live_rows")).where("_live_rows > 0")
     out = psi.join(live_n, keys, "inner") if keys else psi.crossJoin(live_n)
-    return out.where((F.col("_n_edges") < 3) | (F.col("live_counted") > 0)).select(
-        *keys, F.when(F.col("_n_edges") < 3, F.lit(0.0)).otherwise(F.col("_psi")).alias("psi"),
-        F.col("live_counted").cast("long").alias("live_counted"))
+    return out.select(*keys, F.when(F.col("_n_edges") < 3, F.lit(0.0)).otherwise(F.col("_psi")).alias("psi"),
+                      F.col("live_counted").cast("long").alias("live_counted"))
 
 
 def smoothed_psi(values: DataFrame, edges: DataFrame, keys: Sequence[str], groups: Sequence[str],

@@ -200,7 +200,7 @@ def in_bins(values: DataFrame, edges: DataFrame, groups: list[str]) -> DataFrame
     """groups, feature, bin and n of long scores on stored edges; values outside them are in bin -1."""
     joined = values.where("value is not null and not isnan(value)").join(F.broadcast(edges), "feature")
     inside = F.col("value").between(F.element_at("edges", 1), F.element_at("edges", -1))
-    place = F.when(inside, bin_index(F.col("value"), F.col("edges"))).otherwise(-1)
+    place = F.when(inside, F.greatest(bin_index(F.col("value"), F.col("edges")), F.lit(0))).otherwise(-1)
     return joined.groupBy(*groups, "feature", place.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
 
 

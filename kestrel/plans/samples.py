@@ -31,6 +31,11 @@ def seeded_sample(spark: SparkSession, folder: str, n: int = SAMPLE_ROWS, seed:
     return seeded_rows(cur, "row_id", n, seed)
 
 
+def first_applications(spark: SparkSession, folder: str, n: int) -> DataFrame:
+    """The n current applications with the smallest row_ids, for quick runs on a fixed part of the table."""
+    return current_applications(applications(spark, folder)).orderBy("row_id").limit(n)
+
+
 def stratified_rows(df: DataFrame, key: str, label: str, test_share: float = TEST_SHARE,
                     seed: int = SEED) -> DataFrame:
     """Per label the round(share * n) rows with the smallest seeded hashes go to 'test'."""

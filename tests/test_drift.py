@@ -84,3 +84,13 @@ def test_drift_report_flags_low_sample(spark):
     rng = np.random.default_rng(4)
     rows = drift_rows(_values(spark, rng.random(1000), rng.random(100))).collect()
     assert rows[0].sample_size_warning and rows[0].live_rows == 100
+
+
+def test_live_values_outside_few_edges_give_no_row(spark):
+    from kestrel.operators.drift import psi_against_edges
+
+    edges = spark.createDataFrame([("a", [1.0]), ("b", [1.0]), ("c", [1.0, 2.0])], "feature string, edges array<double>")
+    rows = [(f, "ref", 1.0) for f in "abc"] + [("a", "live", 1.0), ("b", "live", 5.0), ("c", "live", 1.5)]
+    values = spark.createDataFrame(rows, "feature string, side string, value double")
+    found = {r["feature"]: r["psi"] for r in psi_against_edges(values, edges, ["feature"], "side", "value").collect()}
+    assert found == {"a": 0.0, "c": 0.0}

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from kestrel.plans.samples import seeded_rows, stratified_rows
+from kestrel.plans.samples import first_applications, seeded_rows, stratified_rows
+from kestrel.sources.tables import applications
 
 
 def test_sample_size_superset_and_partitioning(spark):
@@ -26,3 +27,8 @@ def test_stratified_counts_round_per_label(spark):
     assert counts[(0, "test")] == round(0.25 * (1000 - n1))
     again = stratified_rows(df.repartition(5), "image_index", "true_label")
     assert out.exceptAll(again).count() == 0
+
+
+def test_first_applications_come_in_order_of_row_id(spark, sf0001):
+    ids = sorted({r["row_id"] for r in applications(spark, sf0001).select("row_id").collect()})
+    assert [r["row_id"] for r in first_applications(spark, sf0001, 20).collect()] == ids[:20]
