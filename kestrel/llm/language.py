@@ -83,7 +83,9 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], seed: int = 5, hidden: int = HIDDEN):
         rng = np.random.default_rng(seed)
-        normal = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
+        def normal(*shape):
+            return rng.normal(0, 0.3, shape).astype(np.float32)
+
         self.languages = languages
         self.weights = [normal(3 * hidden, 256), normal(3 * hidden, hidden), normal(3 * hidden, 256),
                         normal(3 * hidden, hidden), normal(len(languages), 2 * hidden),

@@ -101,7 +101,9 @@ class LogBilinear:
 
     def __init__(self, frequency: np.ndarray, size: int = 24, seed: int = 3):
         rng = np.random.default_rng(seed)
-        normal = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
+        def normal(*shape):
+            return rng.normal(0, 0.1, shape).astype(np.float32)
+
         self.noise = (frequency + 1) / (frequency + 1).sum()
         self.weights = [normal(CLASSES, size), normal(CLASSES, size), normal(size, size) + np.eye(size, dtype=np.float32),
                         normal(size, size), np.log(self.noise).astype(np.float32)]

@@ -203,7 +203,9 @@ class ToxicityModel:
         self.steps = (np.array([0.0, 1.0]), np.array([0.02, 0.9]))
         self.trees: BoostedTrees | None = None
         texts, part = sample["text"].to_numpy(object), np.arange(len(sample)) // 2 % 6
-        pick = lambda rows: texts[rows].tolist()
+        def pick(rows):
+            return texts[rows].tolist()
+
         self.features = Features(learn_lexicon(pick((y == 1) & (part < 3)), pick((y == 0) & (part < 3))))
         if min((y == 1).sum(), (y == 0).sum()) < 20:
             return

@@ -29,7 +29,9 @@ def test_gradients_of_the_byte_network():
     model.weights = [w.astype(np.float64) for w in model.weights]
     rng = np.random.default_rng(0)
     x, y = rng.integers(97, 102, (7, 4)).astype(np.uint8), np.array([0, 1, 1, 0])
-    loss = lambda: -np.log(model.label(x)[:, y, np.arange(4)]).mean()
+    def loss():
+        return -np.log(model.label(x)[:, y, np.arange(4)]).mean()
+
     for w, g in zip(model.weights, model._gradients(x, y)):
         at = np.unravel_index(np.abs(g).argmax(), g.shape)
         w[at] += 1e-2
