@@ -5,8 +5,7 @@ alone, so a model depends neither on partitioning nor on what else is fitted
 in the same call. Rows are hashed into about as many cells as there are rows,
 each tree picks cells of its own, and each (model, tree) group fits in pandas:
 at most a few hundred rows per group, whatever the table size. Trees that each
-take a large share of the table are dealt out to tasks instead, and every task
-gets the table once for all of its trees.
+take a large share of the table are grown level by level (``level_trees``).
 
 Nodes are numbered heap-style (root 0, children 2i+1 and 2i+2; a value goes
 left iff it is <= the threshold), so the node table alone defines the tree.
@@ -30,12 +29,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.functions.random import uniform
+from kestrel.operators.level_trees import grow_by_level
 from kestrel.operators.ordered import percentiles
 
 EULER_GAMMA = 0.5772156649
 MAX_NODE_ROWS = 2_000_000
-#: Depth of trees fitted on a large share of the table; what lies below counts by its expected path length.
-LARGE_SHARE_DEPTH = 8
 
 NODE_SCHEMA = T.StructType([
     T.StructField("model_id", T.StringType()),
@@ -119,7 +117,8 @@ def fit_nodes(df: DataFrame, specs: Sequence[ForestSpec], key: str = "row_id") -
         raise ValueError("cannot fit a forest on an empty table")
     all_features = sorted({f for s in specs for f in s.features})
     if large := [s for s in specs if s.large_share]:
-        nodes, others = _fit_large_shares(df, large, key), [s for s in specs if not s.large_share]
+        nodes = grow_by_level(df, large, key, n_rows, lambda s, t: [s.seed, hash_text(s.model_id), t]).select(NODE_SCHEMA.names)
+        others = [s for s in specs if not s.large_share]
         return nodes.unionByName(fit_nodes(df, others, key)) if others else nodes
     cells = 1 << (n_rows - 1).bit_length()
     tree_rows = [(s.seed, s.model_id, t, *_picked_cells(s, t, n_rows, cells)) for s in specs for t in range(s.n_trees)]
@@ -165,27 +164,6 @@ def _tree_nodes(chosen: pd.DataFrame, spec: ForestSpec, tree_id: int, height: in
     return out
 
 
-def _fit_large_shares(df: DataFrame, specs: list[ForestSpec], key: str) -> DataFrame:
-    """Node tables of forests whose trees take a large share of the rows each."""
-    trees = [(s, t) for s in specs for t in range(s.n_trees)]
-    blocks = min(len(trees), 4 * df.sparkSession.sparkContext.defaultParallelism)
-    features = sorted({f for s in specs for f in s.features})
-
-    def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        block, rows = int(rows["_block"].iloc[0]), rows.sort_values(["_key", *features], ignore_index=True)
-        grown = []
-        for spec, tree_id in trees[block::blocks]:
-            psi = min(spec.subsample, len(rows))
-            rng = np.random.default_rng([spec.seed, hash_text(spec.model_id), tree_id, 1])
-            chosen = rows.iloc[rng.choice(len(rows), psi, replace=False)]
-            height = min(LARGE_SHARE_DEPTH, int(math.ceil(math.log2(max(psi, 2)))))
-            grown.append(_tree_nodes(chosen, spec, tree_id, height))
-        return pd.concat(grown, ignore_index=True)
-
-    return df.select(F.col(key).alias("_key"), *features, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block")) \
-        .repartitionByRange(blocks, "_block").groupBy("_block").applyInPandas(fit, NODE_SCHEMA)
-
-
 def _picked_cells(spec: ForestSpec, tree_id: int, n_rows: int, cells: int) -> tuple[int, int, int]:
     """First cell, step and number of the cells a tree takes its rows from."""
     psi = min(spec.subsample, n_rows)
@@ -213,26 +191,20 @@ class CompiledForest:
     offset: float
 
     def path_lengths(self, x: np.ndarray) -> np.ndarray:
-        n = x.shape[0]
-        n_trees = self.feat.shape[0]
+        n, inputs = x.shape
+        values, first = np.ascontiguousarray(x).ravel(), np.arange(n) * inputs
+        node = np.arange(self.feat.shape[1])
+        depth = np.floor(np.log2(node + 1))
         total = np.zeros(n)
-        rows = np.arange(n)
-        for t in range(n_trees):
-            idx = np.zeros(n, dtype=np.int64)
-            depth = np.zeros(n)
-            ft, th = self.feat[t], self.thr[t]
-            for _ in range(self.depth_limit + 1):
-                f = ft[idx]
-                inner = f >= 0
-                if not inner.any():
-                    break
-                fx = x[rows, np.where(inner, f, 0)]
-                go_left = fx <= th[idx]
-                nxt = np.where(go_left, 2 * idx + 1, 2 * idx + 2)
-                idx = np.where(inner, nxt, idx)
-                depth = depth + inner
-            total += depth + c_factor(self.size[t][idx])
-        return total / n_trees
+        for feat, threshold, size in zip(self.feat, self.thr, self.size):
+            # A row that has reached its leaf stays there.
+            inner = feat >= 0
+            left, split, idx = np.where(inner, 2 * node + 1, node), np.where(inner, feat, 0), np.zeros(n, dtype=np.int64)
+            for _ in range(int(depth[inner].max()) + 1 if inner.any() else 0):
+                right = ~(values.take(first + split.take(idx)) <= threshold.take(idx)) & inner.take(idx)
+                idx = left.take(idx) + right
+            total += (depth + c_factor(size)).take(idx)
+        return total / len(self.feat)
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """s(x) = 2^(-mean path length / c(psi))."""
@@ -260,13 +232,12 @@ def compile_nodes(nodes: pd.DataFrame, offset: float = 0.0) -> CompiledForest:
 
 
 def collect_models(nodes: DataFrame) -> dict[str, CompiledForest]:
-    """Collect node tables (bounded by trees x nodes, checked) into compiled forests."""
-    n = nodes.count()
-    if n > MAX_NODE_ROWS:
-        raise ValueError(f"node table of {n} rows is too large to broadcast")
-    out = {}
+    """Collect node tables (bounded by trees x nodes, checked per model) into compiled forests."""
+    out, sizes = {}, nodes.groupBy("model_id").count().collect()
     # One model at a time: compiled forests are far smaller than their rows.
-    for model_id in sorted(r["model_id"] for r in nodes.select("model_id").distinct().collect()):
+    for model_id, n in sorted((r["model_id"], r["count"]) for r in sizes):
+        if n > MAX_NODE_ROWS:
+            raise ValueError(f"node table of {n} rows is too large to broadcast")
         part = nodes.where(F.col("model_id") == model_id).drop("model_id", "parent_id").toPandas()
         offset = float(part["offset"].iloc[0]) if "offset" in part.columns and part["offset"].notna().any() else 0.0
         out[str(model_id)] = compile_nodes(part, offset)
@@ -336,7 +307,10 @@ def fit_scored(df: DataFrame, specs: Sequence[ForestSpec], key: str = "row_id",
     nodes = fit_nodes(df.select(key, *feature_cols), specs, key).checkpoint(eager=True)
     models = collect_models(nodes)
     carried = [c for c in keep if c not in feature_cols]
-    scored = score_columns(df.select(key, *carried, *feature_cols), models, feature_cols)
+    rows, cores = df.select(key, *carried, *feature_cols), df.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < 2 * cores:  # a small table in few files: scoring costs far more than moving it
+        rows = rows.repartition(2 * cores)
+    scored = score_columns(rows, models, feature_cols)
     long = materialize(long_scores(scored, list(models), [key, *keep]))
     offs = offsets_for(long, {s.model_id: s.contamination for s in specs})
     offs = materialize(offs)

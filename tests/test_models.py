@@ -75,6 +75,36 @@ def test_searched_trees_take_their_share_of_the_whole_table(planted):
     assert again.equals(found[found["model_id"] != specs[0].model_id].reset_index(drop=True))
 
 
+def test_trees_grown_by_level_split_the_rows_that_reach_each_node(planted, monkeypatch):
+    from kestrel.operators import forest as forests, level_trees
+
+    # Blocks of 700 rows: node ranges are merged from several tasks.
+    monkeypatch.setattr(level_trees, "BLOCK_ROWS", 700)
+    spec = ForestSpec("m", n_trees=4, subsample=2000, feature_share=0.67, features=FEATURES, large_share=True)
+    odd = planted.withColumn("b", F.when(F.col("row_id") % 50 == 0, F.lit(float("nan"))).otherwise(F.col("b")))
+    found = fit_nodes(odd, [spec]).toPandas()
+    rows = level_trees.numbered(odd, "row_id", FEATURES).toPandas().sort_values("number")
+    assert rows["number"].tolist() == list(range(3030))
+    x = rows[["x0", "x1", "x2"]].to_numpy()
+    trees = level_trees.plant([spec], FEATURES, 3030, lambda s, t: [s.seed, forests.hash_text(s.model_id), t])
+    for tree, nodes in found.groupby("tree_id"):
+        by_id, seen = nodes.set_index("node_id"), 0
+        assert by_id["feature"].dropna().nunique() <= 2
+        stack = [(0, np.flatnonzero(trees.taken(tree, np.arange(3030))), 0)]
+        while stack:
+            node, reach, depth = stack.pop()
+            row, seen = by_id.loc[node], seen + 1
+            assert row["size"] == len(reach) > 0
+            if isinstance(row["feature"], str):
+                column = x[reach, FEATURES.index(row["feature"])]
+                assert np.nanmin(column) <= row["threshold"] < np.nanmax(column)
+                left = column <= row["threshold"]
+                stack += [(2 * node + 1, reach[left], depth + 1), (2 * node + 2, reach[~left], depth + 1)]
+            else:
+                assert depth == 11 or len(reach) == 1
+        assert seen == len(nodes) and nodes["node_id"].max() > 2 ** 9
+
+
 def test_trees_draw_their_rows_independently():
     spec, rows, cells = ForestSpec("m", subsample=256, features=FEATURES), 50_000, 1 << 16
     picks = []
