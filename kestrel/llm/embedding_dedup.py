@@ -34,7 +34,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.components import Groups, component_blocks, connected_components, pair_blocks
+from kestrel.llm.components import Groups, component_blocks, pair_blocks
+from kestrel.operators.components import connected_components
 from kestrel.session import materialize
 
 #: The least number of trees.

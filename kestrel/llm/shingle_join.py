@@ -33,8 +33,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from kestrel.llm.components import Groups, component_blocks, connected_components, pair_blocks
+from kestrel.llm.components import Groups, component_blocks, pair_blocks
 from kestrel.llm.tokens import text_groups
+from kestrel.operators.components import connected_components
 from kestrel.session import materialize
 
 #: Shingles per counter on average, and the most counters there are (one bit each is sent to the tasks).
