@@ -1,8 +1,10 @@
 """Reference SQL of the device history."""
 
-DEVICE_HISTORY_FEATURES_SQL = """
+from kestrel.plans.features_sql import LATEST_ORDER
+
+DEVICE_HISTORY_FEATURES_SQL = f"""
 WITH ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY ingested_at DESC) AS place FROM applications
+  SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY {LATEST_ORDER}) AS place FROM applications
 ), cur AS (SELECT row_id, device_id, applied_at, fraud_bool FROM ranked WHERE place = 1)
 SELECT a.row_id, a.device_id,
   count(b.row_id) FILTER (b.applied_at >= a.applied_at - INTERVAL 6 HOUR) AS prior_6h,

@@ -10,8 +10,10 @@ from kestrel.plans.features import current
 from kestrel.sources.tables import read_table
 
 
-def test_device_history_equals_reference_sql(spark, sf0001):
-    ok, detail = compare(rings.device_history_features(spark, sf0001), duck(sf0001), rings_sql.DEVICE_HISTORY_FEATURES_SQL)
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_device_history_equals_reference_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    ok, detail = compare(rings.device_history_features(spark, folder), duck(folder), rings_sql.DEVICE_HISTORY_FEATURES_SQL)
     assert ok, detail
 
 
