@@ -5,7 +5,8 @@ alone, so a model depends neither on partitioning nor on what else is fitted
 in the same call. Rows are hashed into about as many cells as there are rows,
 each tree picks cells of its own, and each (model, tree) group fits in pandas:
 at most a few hundred rows per group, whatever the table size. Trees that each
-take a large share of the table are grown level by level (``level_trees``).
+take a large share of the table are grown level by level (``level_trees``); only
+a table of at most one block of rows is sent whole to tasks that grow such trees.
 
 Nodes are numbered heap-style (root 0, children 2i+1 and 2i+2; a value goes
 left iff it is <= the threshold), so the node table alone defines the tree.
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.functions.random import uniform
-from kestrel.operators.level_trees import grow_by_level
+from kestrel.operators import level_trees
 from kestrel.operators.ordered import percentiles
 
 EULER_GAMMA = 0.5772156649
@@ -117,7 +118,10 @@ def fit_nodes(df: DataFrame, specs: Sequence[ForestSpec], key: str = "row_id") -
         raise ValueError("cannot fit a forest on an empty table")
     all_features = sorted({f for s in specs for f in s.features})
     if large := [s for s in specs if s.large_share]:
-        nodes = grow_by_level(df, large, key, n_rows, lambda s, t: [s.seed, hash_text(s.model_id), t]).select(NODE_SCHEMA.names)
+        if n_rows <= level_trees.BLOCK_ROWS:
+            nodes = _fit_in_one_block(df, large, key)
+        else:
+            nodes = level_trees.grow_by_level(df, large, key, n_rows, lambda s, t: [s.seed, hash_text(s.model_id), t]).select(NODE_SCHEMA.names)
         others = [s for s in specs if not s.large_share]
         return nodes.unionByName(fit_nodes(df, others, key)) if others else nodes
     cells = 1 << (n_rows - 1).bit_length()
@@ -164,6 +168,26 @@ def _tree_nodes(chosen: pd.DataFrame, spec: ForestSpec, tree_id: int, height: in
     return out
 
 
+def _fit_in_one_block(df: DataFrame, specs: list[ForestSpec], key: str) -> DataFrame:
+    """Node tables of trees with large shares of a table that fits into every task."""
+    trees = [(s, t) for s in specs for t in range(s.n_trees)]
+    blocks = min(len(trees), 4 * df.sparkSession.sparkContext.defaultParallelism)
+    features = sorted({f for s in specs for f in s.features})
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        block, rows = int(rows["_block"].iloc[0]), rows.sort_values(["_key", *features], ignore_index=True)
+        grown = []
+        for spec, tree_id in trees[block::blocks]:
+            psi = min(spec.subsample, len(rows))
+            rng = np.random.default_rng([spec.seed, hash_text(spec.model_id), tree_id, 1])
+            chosen = rows.iloc[rng.choice(len(rows), psi, replace=False)]
+            grown.append(_tree_nodes(chosen, spec, tree_id, level_trees.tree_height(psi, spec.n_trees)))
+        return pd.concat(grown, ignore_index=True)
+
+    return df.select(F.col(key).alias("_key"), *features, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block")) \
+        .repartitionByRange(blocks, "_block").groupBy("_block").applyInPandas(fit, NODE_SCHEMA)
+
+
 def _picked_cells(spec: ForestSpec, tree_id: int, n_rows: int, cells: int) -> tuple[int, int, int]:
     """First cell, step and number of the cells a tree takes its rows from."""
     psi = min(spec.subsample, n_rows)

@@ -81,12 +81,16 @@ class GrowingTrees:
         return node[starts], np.diff(np.append(starts, len(node))), ends
 
 
+def tree_height(psi: int, n_trees: int) -> int:
+    """Depth at which a tree of ``psi`` rows ends: their log2, or what the forest's node budget allows."""
+    return max(1, min(int(math.log2(NODES_PER_FOREST / n_trees + 1)) - 1, math.ceil(math.log2(max(psi, 2)))))
+
+
 def plant(forests: list, features: list[str], rows: int, seed_of) -> GrowingTrees:
     """All trees of the forests before their first split; ``seed_of`` gives a (forest, tree) its random seed."""
     share, step, start, inputs, height = [], [], [], [], []
     for forest in forests:
         psi = min(forest.subsample, rows)
-        deepest = int(math.log2(NODES_PER_FOREST / forest.n_trees + 1)) - 1
         own = [features.index(f) for f in forest.features]
         for tree in range(forest.n_trees):
             rng = np.random.default_rng(seed_of(forest, tree))
@@ -98,7 +102,7 @@ def plant(forests: list, features: list[str], rows: int, seed_of) -> GrowingTree
             start.append(int(rng.integers(rows)))
             chosen = rng.choice(own, max(1, round(forest.feature_share * len(own))), replace=False)
             inputs.append(np.isin(np.arange(len(features)), chosen))
-            height.append(max(1, min(deepest, math.ceil(math.log2(max(psi, 2))))))
+            height.append(tree_height(psi, forest.n_trees))
     return GrowingTrees(rows, np.array(share), np.array(step), np.array(start), np.array(inputs), np.array(height),
                         np.full((len(share), 1), -1, np.int8), np.zeros((len(share), 1)))
 
