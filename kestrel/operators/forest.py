@@ -20,7 +20,7 @@ the model, so the flag is ``s - offset > 0``.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -35,6 +35,8 @@ from kestrel.operators.ordered import percentiles
 
 EULER_GAMMA = 0.5772156649
 MAX_NODE_ROWS = 2_000_000
+WIDE_LEVEL = 32  # splits of a level beyond which looking up each row's node is cheaper
+SCORED_AT_ONCE = 100_000
 
 NODE_SCHEMA = T.StructType([
     T.StructField("model_id", T.StringType()),
@@ -203,6 +205,29 @@ def hash_text(text: str) -> int:
     return zlib.crc32(text.encode("utf-8"))
 
 
+def _below_upper_levels(columns: np.ndarray, feat: np.ndarray, threshold: np.ndarray, levels: int) -> np.ndarray:
+    """Node at which each row leaves a tree's upper levels (8 at most), or its leaf there.
+
+    Every split is compared with a whole column at once, which costs far less than
+    looking up a node for each row as long as a level has few splits.
+    """
+    ends = []
+
+    def end_below(node: int, level: int):
+        """Place in ``ends`` of each row, were it to pass this node."""
+        if level == levels or feat[node] < 0:
+            ends.append(node)
+            return np.uint8(len(ends) - 1)
+        left, right = end_below(2 * node + 1, level + 1), end_below(2 * node + 2, level + 1)
+        end = np.negative((columns[feat[node]] <= threshold[node]).view(np.uint8))  # all bits set where a row goes left
+        end &= left ^ right
+        end ^= right
+        return end
+
+    end = end_below(0, 0)
+    return np.array(ends).take(np.broadcast_to(end, columns.shape[1]))
+
+
 @dataclass
 class CompiledForest:
     """Dense node arrays of one forest, indexed [tree, heap node]."""
@@ -216,15 +241,19 @@ class CompiledForest:
 
     def path_lengths(self, x: np.ndarray) -> np.ndarray:
         n, inputs = x.shape
-        values, first = np.ascontiguousarray(x).ravel(), np.arange(n) * inputs
+        values, first, columns = np.ascontiguousarray(x).ravel(), np.arange(n) * inputs, np.ascontiguousarray(x.T)
         node = np.arange(self.feat.shape[1])
-        depth = np.floor(np.log2(node + 1))
+        depth = np.floor(np.log2(node + 1)).astype(np.int64)
         total = np.zeros(n)
         for feat, threshold, size in zip(self.feat, self.thr, self.size):
-            # A row that has reached its leaf stays there.
             inner = feat >= 0
-            left, split, idx = np.where(inner, 2 * node + 1, node), np.where(inner, feat, 0), np.zeros(n, dtype=np.int64)
-            for _ in range(int(depth[inner].max()) + 1 if inner.any() else 0):
+            splits = np.bincount(depth[inner])
+            wide = np.flatnonzero(splits > WIDE_LEVEL)
+            upper = min(len(splits), 8, *wide[:1])
+            idx = _below_upper_levels(columns, feat, threshold, upper)
+            # A row that has reached its leaf stays there.
+            left, split = np.where(inner, 2 * node + 1, node), np.where(inner, feat, 0)
+            for _ in range(len(splits) - upper):
                 right = ~(values.take(first + split.take(idx)) <= threshold.take(idx)) & inner.take(idx)
                 idx = left.take(idx) + right
             total += (depth + c_factor(size)).take(idx)
@@ -268,6 +297,18 @@ def collect_models(nodes: DataFrame) -> dict[str, CompiledForest]:
     return out
 
 
+def _joined_batches(batches: Iterable[pd.DataFrame]) -> Iterator[np.ndarray]:
+    """The batches' values, put together to about ``SCORED_AT_ONCE`` rows: scoring has a fixed cost per split."""
+    held: list[np.ndarray] = []
+    for batch in batches:
+        held.append(batch.to_numpy(dtype="float64"))
+        if sum(map(len, held)) >= SCORED_AT_ONCE:
+            yield np.concatenate(held)
+            held = []
+    if held:
+        yield np.concatenate(held)
+
+
 def score_columns(df: DataFrame, models: dict[str, CompiledForest], feature_cols: Sequence[str],
                   name: str = "_s") -> DataFrame:
     """Add ``name``: array of s(x) per model, in the order of ``models``."""
@@ -277,16 +318,11 @@ def score_columns(df: DataFrame, models: dict[str, CompiledForest], feature_cols
     cols = list(feature_cols)
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def score(feats: pd.DataFrame) -> pd.Series:
-        forests = bc.value
-        x_all = feats.to_numpy(dtype="float64")
-        per_model = []
-        for m in order:
-            fr = forests[m]
-            pos = [cols.index(f) for f in fr.features]
-            per_model.append(fr.score(x_all[:, pos]))
-        stacked = np.stack(per_model, axis=1) if per_model else np.zeros((len(feats), 0))
-        return pd.Series(list(stacked))
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        forests = [(bc.value[m], [cols.index(f) for f in bc.value[m].features]) for m in order]
+        for x in _joined_batches(batches):
+            per_model = [forest.score(x[:, at]) for forest, at in forests]
+            yield pd.Series(list(np.stack(per_model, axis=1) if per_model else np.zeros((len(x), 0))))
 
     return df.withColumn(name, score(F.struct(*[F.col(c).cast("double").alias(c) for c in cols])))
 
@@ -310,7 +346,8 @@ def offsets_for(scored_long: DataFrame, contamination: dict[str, float]) -> Data
 def long_scores(scored: DataFrame, model_ids: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Explode the per-model score array into (keep..., model_id, s)."""
     ids = F.array(*[F.lit(m) for m in model_ids])
-    return scored.select(*keep, F.posexplode("_s").alias("_i", "s")).select(
+    # A plain explode also filters on the array's size, and so scores every row a second time.
+    return scored.select(*keep, F.posexplode_outer("_s").alias("_i", "s")).select(
         *keep, F.element_at(ids, F.col("_i") + 1).alias("model_id"), "s")
 
 

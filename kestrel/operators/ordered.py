@@ -15,12 +15,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.session import checkpoint_dir
+from kestrel.session import materialize
 
 
 def _partition_count(df: DataFrame, requested: int | None) -> int:
@@ -29,6 +32,24 @@ def _partition_count(df: DataFrame, requested: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """True for each row whose keys differ from the row before; the first row starts no group of its own."""
+    starts = np.zeros(batch.num_rows, dtype=bool)
+    for key in keys:
+        column = batch.column(key)
+        here, before = column[1:], column[:-1]
+        differs = pc.fill_null(pc.not_equal(here, before), True)
+        both_null = pc.and_(pc.is_null(here), pc.is_null(before))
+        starts[1:] |= pc.and_not(differs, both_null).to_numpy(zero_copy_only=False)
+    return starts
+
+
+def _numbers(column: pa.Array) -> np.ndarray:
+    """Values as doubles; what is missing or no number counts as 0."""
+    found = column.cast(pa.float64()).to_numpy(zero_copy_only=False)
+    return np.where(np.isnan(found), 0.0, found)
+
+
 def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  values: Sequence[str], num_partitions: int | None = None) -> DataFrame:
     """Add ``cum_<v>``: inclusive running sum of each value column.
@@ -38,8 +59,6 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     running sums.
     """
     keys, order, values = list(keys), list(order), list(values)
-    spark = df.sparkSession
-    checkpoint_dir(spark)
     n = _partition_count(df, num_partitions)
     ranged = (df.repartitionByRange(n, *keys, *order)
               .sortWithinPartitions(*keys, *order)
@@ -49,44 +68,35 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         + [T.StructField(f"_loc_{v}", T.DoubleType()) for v in values])
 
     def local_sums(batches):
-        carry_key = None
-        carry = None
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(**{f"_loc_{v}": pd.Series(dtype="float64") for v in values})
+        last, carry = None, None
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            vals = pdf[values].astype("float64").fillna(0.0)
-            if keys:
-                key_frame = pdf[keys]
-                grp = (key_frame != key_frame.shift()).any(axis=1).cumsum()
-                cums = vals.groupby(grp.to_numpy()).cumsum()
-                first_key = tuple(key_frame.iloc[0])
-                if carry is not None and first_key == carry_key:
-                    first = (grp == grp.iloc[0]).to_numpy()
-                    cums.loc[first] = cums.loc[first] + carry
-                carry_key = tuple(key_frame.iloc[-1])
-            else:
-                cums = vals.cumsum()
-                if carry is not None:
-                    cums = cums + carry
-            carry = cums.iloc[-1].to_numpy()
-            for i, v in enumerate(values):
-                pdf[f"_loc_{v}"] = cums[v].to_numpy()
-            yield pdf
-
-    local = ranged.mapInPandas(local_sums, out_schema).checkpoint(eager=True)
+            starts = _group_starts(batch, keys)
+            sums = pd.DataFrame({v: _numbers(batch.column(v)) for v in values}).groupby(np.cumsum(starts)).cumsum().to_numpy()
+            first = tuple(batch.column(k)[0].as_py() for k in keys)
+            if carry is not None and first == last:
+                sums[:np.argmax(starts[1:]) + 1 if starts[1:].any() else None] += carry
+            last, carry = tuple(batch.column(k)[-1].as_py() for k in keys), sums[-1].copy()
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, sums.T)],
+                                             names=[*batch.schema.names, *[f"_loc_{v}" for v in values]])
+
+    local = materialize(ranged.mapInArrow(local_sums, out_schema))
 
     part_totals = local.groupBy("_part", *keys).agg(
         *[F.sum(F.coalesce(F.col(v).cast("double"), F.lit(0.0))).alias(f"_tot_{v}") for v in values])
     before = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy("_part") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = part_totals.select(
-        "_part", *keys,
-        *[F.coalesce(F.sum(f"_tot_{v}").over(before), F.lit(0.0)).alias(f"_off_{v}") for v in values])
-    joined = local.join(offsets, on=["_part", *keys], how="left")
+    # Only the first group of a partition can go on from an earlier one: at most one offset per partition.
+    offsets = part_totals.select("_part", *keys, *[F.sum(f"_tot_{v}").over(before).alias(f"_off_{v}") for v in values]) \
+        .where(F.col(f"_off_{values[0]}").isNotNull())
+    joined = local.join(F.broadcast(offsets), on=["_part", *keys], how="left")
+    known = F.lit(True)
+    for key in keys:  # groups without a key have no sums
+        known = known & F.col(key).isNotNull()
     return joined.select(
         *[c for c in df.columns],
-        *[(F.col(f"_loc_{v}") + F.col(f"_off_{v}")).alias(f"cum_{v}") for v in values])
+        *[F.when(known, F.col(f"_loc_{v}") + F.coalesce(F.col(f"_off_{v}"), F.lit(0.0))).alias(f"cum_{v}") for v in values])
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str, label: str | None = None) -> DataFrame:
@@ -124,9 +134,8 @@ def percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[
     join_cond = lo_hit | hi_hit
     for c in cond:
         join_cond = c & join_cond
-    if not keys:  # one row per percentile
-        targets = F.broadcast(targets)
-    hits = cum.alias("c").join(targets.alias("t"), join_cond, "inner").select(
+    # One row per group and percentile; a shuffle by group would gather all its values in one task.
+    hits = cum.alias("c").join(F.broadcast(targets).alias("t"), join_cond, "inner").select(
         *[F.col(f"t.{k}").alias(k) for k in keys], F.col("t.p").alias("p"),
         F.col("t._frac").alias("_frac"),
         F.when(lo_hit, F.col("c._v")).alias("_vlo"), F.when(hi_hit, F.col("c._v")).alias("_vhi"))

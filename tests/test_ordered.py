@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.operators.ordered import auc_by, ks_by, percentiles, roc_points, running_sums
 
@@ -75,3 +76,11 @@ def test_ks_statistic_equals_brute_force(spark):
     grid = np.union1d(a, b)
     want = max(abs((a <= x).mean() - (b <= x).mean()) for x in grid)
     assert got == pytest.approx(want)
+
+
+def test_running_sums_and_percentiles_shuffle_no_values_by_group(spark):
+    rows = spark.range(20_000).selectExpr("id % 2 as g", "id as k", "1 as v", "cast(id as double) as x")
+    sums = running_sums(rows, ["g"], ["k"], ["v"], num_partitions=8)
+    assert "SortMergeJoin" not in sums._jdf.queryExecution().sparkPlan().toString()
+    assert {r["g"]: r["top"] for r in sums.groupBy("g").agg(F.max("cum_v").alias("top")).collect()} == {0: 10_000, 1: 10_000}
+    assert {r["g"]: r["pct_value"] for r in percentiles(rows, ["g"], "x", [0.5]).collect()} == {0: 9_999.0, 1: 10_000.0}
