@@ -18,33 +18,44 @@ import pandas as pd
 
 from kestrel.operators.forest import CompiledForest, c_factor
 
+RECORDS_AT_ONCE = 1024
+
 
 def coalition_masks(p: int) -> np.ndarray:
     """All 2^p coalitions as a (2^p, p) boolean array; row k has bit j set iff feature j is in it."""
     return np.array(list(product([False, True], repeat=p)), dtype=bool)[:, ::-1]
 
 
-def _expected_lengths(forest: CompiledForest, x: np.ndarray, masks: np.ndarray) -> np.ndarray:
-    """Mean over trees of the coalition-conditional expected path length, shape (n, 2^p)."""
-    n = x.shape[0]
-    total = np.zeros((n, masks.shape[0]))
+def _expected_lengths(forest: CompiledForest, x: np.ndarray) -> np.ndarray:
+    """Mean over trees of the coalition-conditional expected path length, shape (n, 2^p).
+
+    Arrays have one axis per feature (out of the coalition, in it) and one for the
+    records. An axis has length 1 where nothing below a node depends on it, so the
+    many small subtrees cost a few coalitions each instead of all of them.
+    """
+    n, p = x.shape
+    columns = np.ascontiguousarray(x.T)
+    total = np.zeros((2,) * p + (n,))
     width = forest.feat.shape[1]
-    for t in range(forest.feat.shape[0]):
-        feat, thr, size = forest.feat[t], forest.thr[t], forest.size[t]
+    for feat, thr, size in zip(forest.feat, forest.thr, forest.size):
+        lengths = np.floor(np.log2(np.arange(width) + 1)) + c_factor(size)
 
-        def value(node: int, depth: int) -> np.ndarray:
+        def value(node: int) -> np.ndarray:
             f = feat[node]
             left, right = 2 * node + 1, 2 * node + 2
             if f < 0 or right >= width or size[left] + size[right] == 0:
-                return np.full((n, masks.shape[0]), depth + float(c_factor([size[node]])[0]))
-            vl = value(left, depth + 1)
-            vr = value(right, depth + 1)
-            follow = np.where((x[:, f] <= thr[node])[:, None], vl, vr)
-            average = (size[left] * vl + size[right] * vr) / (size[left] + size[right])
-            return np.where(masks[:, f][None, :], follow, average)
+                return np.full((1,) * (p + 1), lengths[node])
+            vl, vr = value(left), value(right)
+            out, within = [(slice(None),) * (p - 1 - f) + (at,) for at in (slice(0, 1), slice(-1, None))]
+            follow = np.where(columns[f] <= thr[node], vl[within], vr[within])
+            average = (size[left] * vl[out] + size[right] * vr[out]) / (size[left] + size[right])
+            shape = np.broadcast_shapes(follow.shape, average.shape)
+            both = np.empty(shape[:p - 1 - f] + (2,) + shape[p - f:])
+            both[out], both[within] = average, follow
+            return both
 
-        total += value(0, 0)
-    return total / forest.feat.shape[0]
+        total += value(0)
+    return total.reshape(2 ** p, n).T / forest.feat.shape[0]
 
 
 def shapley_values(forest: CompiledForest, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,7 +65,7 @@ def shapley_values(forest: CompiledForest, x: np.ndarray) -> tuple[np.ndarray, n
     """
     p = x.shape[1]
     masks = coalition_masks(p)
-    lengths = _expected_lengths(forest, x, masks)
+    lengths = np.concatenate([_expected_lengths(forest, x[i:i + RECORDS_AT_ONCE]) for i in range(0, max(len(x), 1), RECORDS_AT_ONCE)])
     value = np.power(2.0, -lengths / c_factor([forest.psi])[0]) - forest.offset
     sizes = masks.sum(axis=1)
     weights = np.array([math.factorial(k) * math.factorial(p - k - 1) / math.factorial(p) for k in range(p)])

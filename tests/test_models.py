@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators.explain import shapley_values
-from kestrel.operators.forest import ForestSpec, _picked_cells, collect_models, fit_forests, fit_nodes, raw_scores
+from kestrel.operators.forest import (
+    ForestSpec, _picked_cells, _tree_nodes, collect_models, compile_nodes, fit_forests, fit_nodes, long_scores, raw_scores, score_columns,
+)
+from kestrel.plans import models as models_plan
 from kestrel.plans.models import search_specs
 
 FEATURES = ["a", "b", "c"]
@@ -208,3 +213,35 @@ def test_counterfactual_summary_matches_pandas_over_the_scan(spark, sf0001):
             assert row["median_shift"] == pytest.approx(shifts.median())
         else:
             assert np.isnan(row["median_shift"]) or row["median_shift"] is None
+
+
+def test_long_scores_score_every_row_once(spark, planted, nodes):
+    models = collect_models(spark.createDataFrame(nodes))
+    long = long_scores(score_columns(planted.repartition(4), models, FEATURES), list(models), ["row_id"])
+    assert long._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert long.count() == planted.count()
+
+
+def test_attributions_of_many_records_need_little_memory():
+    rng, names = np.random.default_rng(2), list("abcdefg")
+    x = rng.random((8192, 7))
+    spec = ForestSpec("m", features=names)
+    forest = compile_nodes(pd.concat([_tree_nodes(pd.DataFrame(x[t * 256:][:256], columns=names), spec, t, 8) for t in range(4)]))
+    tracemalloc.start()
+    phi, base, full = shapley_values(forest, x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(full, forest.score(x) - forest.offset) and np.allclose(phi.sum(axis=1), full - base)
+    # The scores of all coalitions take 128 doubles a record; trees add next to nothing to them.
+    assert peak < 6 * 128 * 8 * len(x)
+
+
+def test_holdout_ranks_only_the_order_of_the_rows(spark, monkeypatch):
+    ranked, sums = [], models_plan.running_sums
+    monkeypatch.setattr(models_plan, "running_sums", lambda rows, *a, **k: ranked.append(rows.columns) or sums(rows, *a, **k))
+    rows = spark.createDataFrame([(i, i % 3, "long text") for i in range(11)], "row_id long, applied_at int, note string")
+    split = {r["row_id"]: r["split"] for r in models_plan.holdout_rows(rows).collect()}
+    latest = sorted(range(11), key=lambda i: (i % 3, i))[8:]
+    assert split == {i: "holdout" if i in latest else "train" for i in range(11)}
+    assert "note" not in ranked[0]
+    assert {r["split"] for r in models_plan.holdout_rows(rows.limit(1)).collect()} == {"holdout"}
