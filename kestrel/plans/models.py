@@ -159,11 +159,14 @@ def feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_rows(feats: DataFrame, train_share: float = 0.8) -> DataFrame:
     """Split by (applied_at, row_id) order: the first floor(0.8 n) rows train, the rest holdout."""
-    ranked = running_sums(feats.withColumn("_one", F.lit(1)), [], ["applied_at", "row_id"], ["_one"])
-    total = feats.agg(F.count(F.lit(1)).alias("_n"))
-    return ranked.crossJoin(F.broadcast(total)).withColumn(
-        "split", F.when(F.col("cum__one") <= F.floor(F.col("_n") * train_share), "train").otherwise("holdout")
-    ).drop("_one", "cum__one", "_n")
+    order = ["applied_at", "row_id"]
+    ranked = running_sums(feats.select(*order, F.lit(1).alias("_one")), [], order, ["_one"])
+    total = ranked.agg(F.count(F.lit(1)).alias("_n"))
+    # Only the order is ranked; every row is then compared with the last one that trains.
+    last = materialize(ranked.crossJoin(F.broadcast(total)).where(F.col("cum__one") <= F.floor(F.col("_n") * train_share)).agg(
+        F.max(F.struct(*order)).alias("_last")))
+    trains = F.col("_last").isNotNull() & (F.struct(*order) <= F.col("_last"))
+    return feats.crossJoin(F.broadcast(last)).withColumn("split", F.when(trains, "train").otherwise("holdout")).drop("_last")
 
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
