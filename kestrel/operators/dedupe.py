@@ -91,16 +91,16 @@ def _latest_order(order: str, others: Sequence[str]) -> Column:
     ordering puts null below any value, so the fuller copy wins and the
     choice never depends on partitioning.
     """
-    return F.struct(F.col(order), _content_struct(others))
+    return F.struct(F.col(order), _content_struct(others).alias("content"))
 
 
 def current_applications(lines: DataFrame) -> DataFrame:
     """Per row_id the line with the greatest ingested_at, the 30 source columns."""
     cols = [c for c in APPLICATION_COLUMNS if c in lines.columns]
     others = [c for c in cols if c != "ingested_at"]
-    agg = lines.groupBy("row_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), _latest_order("ingested_at", others)).alias("_row"))
-    return agg.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    # The order holds every column, so the greatest order is the line itself.
+    agg = lines.groupBy("row_id").agg(F.max(_latest_order("ingested_at", others)).alias("_row"))
+    return agg.select(*[F.col("_row.ingested_at" if c == "ingested_at" else f"_row.content.{c}").alias(c) for c in cols])
 
 
 def content_hash(columns: Sequence[str], floating: Sequence[str] = ()) -> Column:
