@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from kestrel.functions.random import uniform
 from kestrel.operators.ordered import auc_by, running_sums
 from kestrel.plans.samples import stratified_rows
+from kestrel.session import materialize
 from kestrel.sources.tables import read_table
 
 SEED = 42
@@ -148,9 +149,14 @@ def texture_features(images: DataFrame, size_col: str = "side") -> DataFrame:
 
 def liveness_classifier(images: DataFrame, seed: int = SEED) -> DataFrame:
     """200-tree random forest on texture histograms; stratified 75/25 split; test-set scores."""
-    feats = texture_features(images).checkpoint(eager=True)
+    # Stored without the pixels: the histograms are all that the model reads, and the stored size tells Spark how to join them.
+    feats = materialize(texture_features(images).select("image_index", "true_label", "features"))
     split = stratified_rows(feats.select("image_index", "true_label"), "image_index", "true_label", seed=seed)
-    data = feats.join(split.select("image_index", "split"), "image_index", "inner")
+    # Trees draw rows by partition and place: a fixed order gives the same forest however the images are stored.
+    order = ["true_label", uniform(seed, 1, F.col("image_index")), "image_index"]
+    parts = int(images.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    data = feats.join(split.select("image_index", "split"), "image_index", "inner") \
+        .repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
     model = RandomForestClassifier(featuresCol="features", labelCol="true_label", numTrees=FOREST_TREES,

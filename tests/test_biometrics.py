@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from kestrel.plans.biometrics import PAIR_NEIGHBOURS, embedding_pairs
+from kestrel.plans.biometrics import PAIR_NEIGHBOURS, embedding_pairs, liveness_classifier
 from kestrel.sources.tables import read_table
 
 
@@ -22,3 +24,14 @@ def test_pairs_skip_unusable_vectors_and_stay_balanced(spark, odd):
     labels = dict(usable.rdd.map(lambda r: (r["vec_id"], r["label"])).collect())
     for r in pairs.select("vec_id_a", "vec_id_b", "true_label").collect():
         assert (labels[r["vec_id_a"]] == labels[r["vec_id_b"]]) == (r["true_label"] == 1)
+
+
+def test_liveness_classifier_trains_on_histograms_without_their_images(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    # Noise made up for the test stands in for face images.
+    images = spark.createDataFrame([(i, i % 2, rng.random(144).tolist(), 12) for i in range(40)],
+                                   "image_index long, true_label int, pixels array<double>, side int")
+    trained, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, rows: trained.append(rows.columns) or fit(self, rows))
+    assert liveness_classifier(images).count() == 10
+    assert len(trained) == 1 and "features" in trained[0] and "pixels" not in trained[0]
