@@ -110,6 +110,49 @@ def test_trees_grown_by_level_split_the_rows_that_reach_each_node(planted, monke
         assert seen == len(nodes) and nodes["node_id"].max() > 2 ** 9
 
 
+def test_node_ranges_are_found_without_a_look_at_every_row():
+    from kestrel.operators import level_trees
+
+    class Counted(np.ndarray):
+        read = 0
+
+        def __getitem__(self, at):
+            found = super().__getitem__(at)
+            Counted.read += np.size(found)
+            return found
+
+    rng, n = np.random.default_rng(5), 100_003
+    x = np.column_stack([rng.lognormal(size=n), rng.integers(0, 3, n), rng.random(n)])
+    x[:, 2] += x[:, 0]
+    x[::97, 2] = np.nan
+    number = rng.permutation(n)
+    trees = level_trees.plant([ForestSpec("m", n_trees=3, subsample=80_000, features=FEATURES)], FEATURES, n, lambda s, t: [t])
+    rows = level_trees.IndexedRows(number, x)
+    rows.x = x.view(Counted)
+    for depth in range(7):
+        grown = []
+        for tree in range(3):
+            reach = np.flatnonzero(trees.taken(tree, number))
+            assert len(reach) == 80_000
+            node = np.zeros(len(reach), np.int64)
+            for _ in range(depth):
+                inner = trees.feature[tree, node] >= 0
+                reach, node = reach[inner], node[inner]
+                node = 2 * node + 2 - (x[reach, trees.feature[tree, node]] <= trees.threshold[tree, node])
+            found, sizes, ends = rows.node_ranges(trees, tree)
+            assert sorted(found) == sorted(set(node))
+            for one, size, end in zip(found, sizes, ends):
+                own = pd.DataFrame(x[reach[node == one]])
+                assert size == len(own)
+                np.testing.assert_array_equal(end, [*own.min(), *own.max()])
+                if varying := [i for i in range(3) if end[i + 3] > end[i]]:
+                    i = rng.choice(varying)
+                    grown.append((tree, one, i, rng.uniform(end[i], end[i + 3])))
+        trees.add_level(*map(np.array, zip(*grown)))
+    # Seven levels of three trees with 80,000 rows and three inputs each.
+    assert 0 < Counted.read < 0.1 * 7 * 3 * 80_000 * 3
+
+
 def test_trees_draw_their_rows_independently():
     spec, rows, cells = ForestSpec("m", subsample=256, features=FEATURES), 50_000, 1 << 16
     picks = []
